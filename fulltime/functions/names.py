@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fulltime.operators.joins import broadcast_if_small
 
 
 def trimmed(col: Column | str) -> Column:
@@ -23,8 +22,8 @@ def alias_lookup(aliases: DataFrame) -> DataFrame:
     """One row per (competition_id, alias_name); the alias table may repeat rows."""
     return (
         aliases.where(F.col("alias_name").isNotNull() & F.col("competition_id").isNotNull())
-        .groupBy("competition_id", "alias_name")
-        .agg(F.min("team_name").alias("team_name"))
+        .select("competition_id", "alias_name", "team_name")
+        .distinct()
     )
 
 
@@ -32,11 +31,13 @@ def canonicalise(df: DataFrame, aliases: DataFrame, columns: list[str], competit
                  keep_flags: bool = False) -> DataFrame:
     """Replace each name column by its canonical club name.
 
-    One left join per column against the alias lookup; the lookup is broadcast when its
-    row count is within the broadcast bound, otherwise the join shuffles both sides.
+    One left join per column against the alias lookup. The lookup holds a few names per
+    club, so the planner broadcasts it (its size is checked against
+    ``spark.sql.autoBroadcastJoinThreshold``, and again by AQE at run time); a lookup beyond
+    the threshold is joined by shuffle instead.
     With ``keep_flags`` a boolean ``<column>_is_alias`` records whether an alias matched.
     """
-    lookup = broadcast_if_small(alias_lookup(aliases))
+    lookup = alias_lookup(aliases)
     out = df
     for name in columns:
         key = f"__{name}_key"

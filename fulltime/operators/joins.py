@@ -12,9 +12,11 @@ BROADCAST_MAX_ROWS = 2_000_000
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Hint a broadcast only after checking that ``df`` has at most ``max_rows`` rows.
 
-    Beyond the bound the side is returned unhinted and the join shuffles (AQE may still
-    turn it into a broadcast once the real shuffle size is known). The check is a count of
-    a small lookup side; it is not run on the large side of a join.
+    Beyond the bound the side is returned unhinted and the join shuffles. The check runs a
+    job, so use it only for a side that is cheap to count; lookups derived from large
+    inputs are left to the planner, which broadcasts a side whose estimated size is under
+    ``spark.sql.autoBroadcastJoinThreshold`` and, with AQE, re-decides from the real
+    shuffle size at run time.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
