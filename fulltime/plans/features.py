@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.params import RULES
-from fulltime.plans.ladder import ladder_frame
+from fulltime.plans.ladder import ladder_frame, team_feature_frame
 from fulltime.plans.matches import ingest_match_results, number_matches, regular_season
 
 TEAM_FEATURES = [
@@ -50,13 +50,14 @@ def labels(home_score: F.Column, away_score: F.Column) -> dict[str, F.Column]:
     }
 
 
-def match_table(team_frame: DataFrame) -> DataFrame:
+def match_table(team_frame: DataFrame, extra: list[str] | None = None) -> DataFrame:
     """Pivot team rows (two per match) back to one row per match.
 
     A single hash aggregate by match picks each side's feature struct, instead of joining the
-    home rows to the away rows.
+    home rows to the away rows. ``extra`` names further match-level columns to carry.
     """
-    home = F.struct(*[F.col(c) for c in MATCH_FIELDS + TEAM_FEATURES + ["score"]])
+    extra = extra or []
+    home = F.struct(*[F.col(c) for c in MATCH_FIELDS + TEAM_FEATURES + ["score"] + extra])
     away = F.struct(*[F.col(c) for c in TEAM_FEATURES + ["score"]])
     wide = team_frame.groupBy("competition_id", "season", "match_id").agg(
         F.max(F.when(F.col("side") == "home", home)).alias("h"),
@@ -80,6 +81,7 @@ def match_table(team_frame: DataFrame) -> DataFrame:
         *[F.col(f"a.{c}").alias(f"away_{c}") for c in TEAM_FEATURES],
         hs.alias("home_score"), as_.alias("away_score"),
         lab["home_win"].alias("home_win"), lab["winner"].alias("winner"), lab["margin"].alias("margin"),
+        *[F.col(f"h.{c}").alias(c) for c in extra],
     )
 
 
@@ -88,6 +90,23 @@ def build_match_features(spark: SparkSession, root: str) -> DataFrame:
     return match_table(ladder_frame(spark, root))
 
 
+def future_feature_table(spark: SparkSession, root: str, now: F.Column) -> DataFrame:
+    """The wide table over history before ``now`` plus coming fixtures (``is_future``), so a
+    coming match sees every earlier result. Fixture ids and match ids are separate number
+    ranges, so coming rows are keyed by the negated fixture id inside the plan and given
+    their fixture id back at the end."""
+    from fulltime.plans.odds import future_and_history
+    from fulltime.sources import tables
+
+    aliases = tables.team_aliases(spark, root)
+    both = future_and_history(ingest_match_results(spark, root), tables.fixtures(spark, root),
+                              tables.odds_snapshots(spark, root), aliases, now)
+    keyed = both.withColumn("match_id", F.when(F.col("is_future"), -F.col("match_id") - 1).otherwise(F.col("match_id")))
+    keyed = keyed.withColumn("is_play_off", F.lit(False))
+    table = match_table(team_feature_frame(keyed), extra=["is_future"])
+    return table.withColumn("match_id", F.when(F.col("is_future"), -F.col("match_id") - 1).otherwise(F.col("match_id")))
+
+
 def write_match_features(features: DataFrame, path: str) -> None:
     """Write the table partitioned by competition and season.
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.operators.ladder import table_snapshots, team_states
-from fulltime.plans.matches import numbered_team_rows
+from fulltime.plans.matches import number_matches, numbered_team_rows, team_rows
 from fulltime.plans.season import season_frame, with_season_features
 
 GROUP = ("competition_id", "season")
@@ -61,6 +61,12 @@ def with_previous_match(rows: DataFrame) -> DataFrame:
     })
 
 
+def team_feature_frame(regular: DataFrame) -> DataFrame:
+    """Every pre-match team feature over regular-season matches (one row per match)."""
+    rows = with_season_features(team_rows(number_matches(regular)))
+    return with_previous_match(with_opponent_position(with_position(rows)))
+
+
 def ladder_frame(spark: SparkSession, root: str) -> DataFrame:
     """Season rows with pre-match position, opponent position and previous-match features."""
     return with_previous_match(with_opponent_position(with_position(season_frame(spark, root))))
