@@ -16,9 +16,17 @@ from pyspark.sql import functions as F
 from fulltime.functions import calendar, outcomes
 from fulltime.plans.matches import numbered_team_rows
 
-SEASON = Window.partitionBy("competition_id", "team", "season").orderBy("match_ts", "match_id")
-BEFORE = SEASON.rowsBetween(Window.unboundedPreceding, -1)
-UP_TO = SEASON.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def season_windows():
+    """(in order, earlier rows, rows up to and including this one) of a team's season.
+
+    A team season holds a few dozen matches however large the data grows, so these windows
+    never put an unbounded group in one task.
+    """
+    season = Window.partitionBy("competition_id", "team", "season").orderBy("match_ts", "match_id")
+    return (season, season.rowsBetween(Window.unboundedPreceding, -1),
+            season.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 def _played() -> F.Column:
@@ -28,6 +36,7 @@ def _played() -> F.Column:
 def with_season_features(rows: DataFrame) -> DataFrame:
     """Add rest, season-to-date and after-game totals, per-game rates, records, streaks and
     days since the last win, loss, draw and extra-time match."""
+    SEASON, BEFORE, UP_TO = season_windows()
     played = _played()
     pts = F.when(played, F.col("points"))
     pf = F.when(played, F.col("score"))
