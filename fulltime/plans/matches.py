@@ -40,8 +40,8 @@ def latest_versions(results: DataFrame, aliases: DataFrame) -> DataFrame:
     return keep_greatest(named, NATURAL_KEY, [F.col("updated_at"), F.col("match_id")])
 
 
-def derive_match_fields(versions: DataFrame) -> DataFrame:
-    """Season, kick-off time and flags of clean result rows."""
+def derive_match_fields(versions: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Season, kick-off time and flags of clean result rows (plus the ``keep`` columns)."""
     return versions.select(
         "match_id",
         "competition_id",
@@ -59,6 +59,7 @@ def derive_match_fields(versions: DataFrame) -> DataFrame:
         calendar.night_game(F.col("kickoff_local")).alias("night_game"),
         calendar.day_of_week(F.col("match_date")).alias("day_of_week"),
         outcomes.played(F.col("home_score"), F.col("away_score")).alias("played"),
+        *keep,
     )
 
 

@@ -33,18 +33,29 @@ def build_session(app_name: str = "fulltime", master: str | None = None, conf: d
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    Read from ``spark.checkpoint.dir``; a job must not fall back to a machine-local folder,
+    Read from ``spark.checkpoint.dir``, else from the folder given to
+    ``SparkContext.setCheckpointDir``; a job must not fall back to a machine-local folder,
     so a missing setting is an error.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
+    if path:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(path)
+        return path.rstrip("/")
+    path = sc.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
+def use_checkpoint_dir_if_unset(spark: SparkSession, path: str) -> None:
+    """Give a local session a checkpoint folder when its configuration names none."""
+    sc = spark.sparkContext
+    if not (spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()):
+        sc.setCheckpointDir(path)
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_dir(spark)}/fulltime/{job}/{uuid.uuid4().hex}"

@@ -74,3 +74,31 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[s
     merged = keep_greatest(candidates, keys, order).checkpoint(eager=True)
     replace_partitions(merged, path, partition_by)
     return touched
+
+
+def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    cond = None
+    for c in columns:
+        eq = left[c].eqNullSafe(right[c])
+        cond = eq if cond is None else cond & eq
+    return cond
+
+
+def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
+    """Append the distinct rows of ``df`` that the table at ``path`` does not hold yet.
+
+    A row is compared on every column, nulls equal to nulls, so an exact repeat is stored
+    once whenever it arrives. Only the partitions ``df`` touches are read for the comparison;
+    re-running the same input adds nothing, which makes a retried micro-batch harmless.
+    Returns the appended rows (checkpointed, so they are computed once).
+    """
+    shared_dir(spark)
+    new = df.distinct()
+    existing = read_if_exists(spark, path, df.schema)
+    if existing is not None:
+        touched = new.select(*partition_by).distinct()
+        current = existing.join(F.broadcast(touched), _null_safe_match(existing, touched, partition_by), "left_semi")
+        new = new.join(current, _null_safe_match(new, current, df.columns), "left_anti")
+    new = new.checkpoint(eager=True)
+    append(new, path, partition_by)
+    return new

@@ -8,7 +8,7 @@ import tempfile
 import pytest
 
 from fulltime.params import RUN_TIME_CONF
-from fulltime.session import build_session
+from fulltime.session import build_session, use_checkpoint_dir_if_unset
 
 # The landed test tables are a snapshot; matches after this moment are unplayed.
 SNAPSHOT_TIME = "2026-07-15 00:00:00"
@@ -27,8 +27,7 @@ def spark():
         conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
               "spark.driver.memory": "6g"},
     )
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="fulltime-ckpt-"))
+    use_checkpoint_dir_if_unset(session, tempfile.mkdtemp(prefix="fulltime-ckpt-"))
     session.conf.set(RUN_TIME_CONF, SNAPSHOT_TIME)
     session.sparkContext.setLogLevel("ERROR")
     yield session
