@@ -65,6 +65,37 @@ def latest_and_mean(recent: DataFrame) -> DataFrame:
                       "mean_home_odds", "mean_away_odds", "n_snapshots")
 
 
+def _odds_tie_breaks(sign: int) -> list[F.Column]:
+    """Lower odds first among otherwise equal snapshots (missing odds last); ``sign`` -1
+    turns them around for a ``max_by`` ordering."""
+    inf = F.lit(float("inf"))
+    return [F.lit(sign) * F.coalesce(F.col(c), inf) for c in ("home_odds", "draw_odds", "away_odds")]
+
+
+DRIFT_ODDS = ["home_odds", "draw_odds", "away_odds"]
+
+
+def drift_from(recent: DataFrame) -> DataFrame:
+    """First and latest snapshot per pairing and the change of each odds between them.
+
+    One hash aggregate: ``min_by`` and ``max_by`` keep a running best row in each task, so a
+    pairing scraped millions of times is reduced before the shuffle.
+    """
+    row = F.struct(*[F.col(c) for c in ["scrape_date", *DRIFT_ODDS]])
+    first_key = F.struct(F.col("scrape_date"), F.col("ingested_at"), F.col("game_date"), *_odds_tie_breaks(1))
+    latest_key = F.struct(*latest_order()[:3], *_odds_tie_breaks(-1))
+    agg = recent.groupBy(*PAIRING).agg(
+        F.min_by(row, first_key).alias("__f"), F.max_by(row, latest_key).alias("__l"),
+        F.count(F.lit(1)).alias("n_snapshots"),
+    )
+    changes = []
+    for c in DRIFT_ODDS:
+        changes += [F.col(f"__f.{c}").alias(f"first_{c}"), F.col(f"__l.{c}").alias(f"latest_{c}"),
+                    (F.col(f"__l.{c}") - F.col(f"__f.{c}")).alias(f"{c.removesuffix('_odds')}_odds_change")]
+    return agg.select(*PAIRING, F.col("__f.scrape_date").alias("first_scrape_date"),
+                      F.col("__l.scrape_date").alias("latest_scrape_date"), *changes, "n_snapshots")
+
+
 def _recent(spark: SparkSession, root: str, as_of) -> DataFrame:
     return recent_snapshots(tables.odds_snapshots(spark, root), tables.team_aliases(spark, root), run_time(spark, as_of))
 
@@ -79,6 +110,12 @@ def mean_odds(spark: SparkSession, root: str, as_of: datetime | str | None = Non
     return mean_from(_recent(spark, root, as_of))
 
 
+def odds_drift(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
+    """Per pairing, how its odds moved between the first and the latest distinct snapshot
+    scraped in the last 14 days: late market moves before kick-off."""
+    return drift_from(_recent(spark, root, as_of))
+
+
 def coming_fixtures(fixtures: DataFrame, aliases: DataFrame, as_of: F.Column) -> DataFrame:
     """Latest listing per canonical pairing, kept when it kicks off at or after ``as_of``."""
     named = canonicalise(fixtures, aliases, ["home_team", "away_team"])
