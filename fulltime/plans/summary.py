@@ -61,22 +61,22 @@ def margin_crosstab_positions(spark: SparkSession, root: str, table_size: int =
     return renamed.na.fill(0.0, [f"away_{p}" for p in positions])
 
 
-# Largest number of distinct away teams turned into columns by the team cross-table.
-CROSSTAB_MAX_TEAMS = 2000
-
-
 def margin_crosstab_teams(spark: SparkSession, root: str) -> DataFrame:
     """Per competition, one row per home team and one column per away team of mean margin.
 
-    The column list is the set of away team names (a small, bounded set: clubs, not
-    matches); gaps are 0.0.
+    The columns are the away team names (clubs, not matches: a small set), found and sorted
+    by Spark's pivot, which refuses more than ``spark.sql.pivotMaxValues`` of them; gaps are
+    0.0.
     """
-    long = margin_by_pair(spark, root)
-    names = [r[0] for r in long.select("away_team").distinct().orderBy("away_team").limit(CROSSTAB_MAX_TEAMS + 1).collect()]
-    if len(names) > CROSSTAB_MAX_TEAMS:
-        raise ValueError(f"more than {CROSSTAB_MAX_TEAMS} away teams; use margin_by_pair instead")
-    wide = long.groupBy("competition_id", "home_team").pivot("away_team", names).agg(F.first("mean_margin"))
-    return wide.na.fill(0.0, names)
+    return team_crosstab(margin_by_pair(spark, root))
+
+
+def team_crosstab(pairs: DataFrame) -> DataFrame:
+    """Pivot (competition_id, home_team, away_team, mean_margin) rows to one column per away
+    team, gaps 0.0. The fill takes no column list: club names such as "St. George" hold
+    dots, which a column list would read as field paths."""
+    wide = pairs.groupBy("competition_id", "home_team").pivot("away_team").agg(F.first("mean_margin"))
+    return wide.na.fill(0.0)
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:

@@ -130,3 +130,14 @@ def test_class_weights_balance_the_classes(spark):
     train = spark.createDataFrame([("home",)] * 6 + [("away",)] * 3 + [("draw",)], "winner string")
     got = {r["winner"]: r["weight"] for r in datasets.class_weight_table(train).collect()}
     assert got == pytest.approx({"home": 10 / 18, "away": 10 / 9, "draw": 10 / 3})
+
+
+def test_team_crosstab_keeps_names_with_dots_and_spaces(spark):
+    pairs = spark.createDataFrame(
+        [(1, "St. George", "Manly", 4.0), (1, "Manly", "St. George", -2.5), (2, "Wests", "St. George", 1.0)],
+        "competition_id long, home_team string, away_team string, mean_margin double")
+    got = spark_pandas(summary.team_crosstab(pairs)).set_index(["competition_id", "home_team"]).sort_index()
+    assert list(got.columns) == ["Manly", "St. George"]
+    assert got.loc[(1, "St. George")].tolist() == [4.0, 0.0]
+    assert got.loc[(1, "Manly")].tolist() == [0.0, -2.5]
+    assert got.loc[(2, "Wests")].tolist() == [0.0, 1.0]
