@@ -13,7 +13,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.ml.datasets import (
@@ -296,6 +296,28 @@ def score_coming_matches(spark: SparkSession, root: str, seed: int = 1234, as_of
     return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
 
 
+def newest_predictions(predictions: DataFrame, n: int = 20) -> DataFrame:
+    """The ``n`` newest rows of a prediction table, ranked 1 = newest: latest prediction date
+    first, then latest kick-off, then pairing. A top-k: each task keeps its best ``n`` rows
+    and only those are merged, so the table is never sorted whole."""
+    order = [F.col("prediction_date").desc(), F.col("match_ts").desc(),
+             F.col("competition_id"), F.col("home_team"), F.col("away_team")]
+    top = predictions.orderBy(*order).limit(n)
+    return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), *TOP_PREDICTION_COLUMNS)
+
+
+TOP_PREDICTION_COLUMNS = ["prediction_date", "match_ts", "competition_id", "home_team", "away_team",
+                          "p_home", "p_away", "p_draw", "home_odds", "away_odds", "predicted_winner"]
+
+
+def top_predictions(spark: SparkSession, root: str, n: int = 20, seed: int = 1234, as_of=None) -> DataFrame:
+    """Score coming fixtures into the prediction table, then the quick look at its newest rows."""
+    store, model_id, _ = fit_glm(spark, root, seed)
+    path = f"{store}/predictions"
+    write_predictions(score_coming(spark, root, f"{store}/models/{model_id}", as_of), path)
+    return newest_predictions(spark.read.parquet(path), n)
+
+
 def prediction_partition_read(spark: SparkSession, root: str, prediction_date: str | None = None,
                               seed: int = 1234, as_of=None) -> DataFrame:
     """Predictions of one prediction date, read back from the partitioned table (the

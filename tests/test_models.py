@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fulltime.ml.datasets import with_class_weights
+from tests.compare import spark_pandas
 from fulltime.ml.models import TreeParams, boosted_pipeline, class_probabilities, glm_pipeline, predicted_winner
 
 CLASSES = ["home", "away", "draw"]
@@ -53,3 +54,25 @@ def test_boosted_trees_generalise(rows):
                         min_split_gain=0.0)
     model = boosted_pipeline(["x1", "x2"], ["venue"], params, seed=5).fit(rows.where(F.col("split") == "train"))
     assert held_out_accuracy(model, rows) > 0.7
+
+
+def test_newest_predictions_is_a_sorted_head(spark):
+    from fulltime.ml.training import newest_predictions
+
+    rows = []
+    for day in (1, 2, 3):
+        for k in range(6):
+            # two pairings share a kick-off, so the pairing decides between them
+            rows.append((f"2026-07-0{day}", f"2026-07-1{k // 2} 19:00:00", k % 2 + 1, f"H{k}", f"A{k}",
+                         0.5, 0.3, 0.2, 1.8, 2.1, "home"))
+    schema = ("prediction_date string, match_ts string, competition_id long, home_team string, away_team string, "
+              "p_home double, p_away double, p_draw double, home_odds double, away_odds double, predicted_winner string")
+    df = spark.createDataFrame(rows, schema).select(
+        F.to_date("prediction_date").alias("prediction_date"), F.to_timestamp("match_ts").alias("match_ts"),
+        *[c for c in schema.split(", ")[2:] for c in [c.split(" ")[0]]])
+    got = spark_pandas(newest_predictions(df, 7)).sort_values("rank")
+    want = spark_pandas(df).sort_values(["prediction_date", "match_ts", "competition_id", "home_team", "away_team"],
+                                        ascending=[False, False, True, True, True]).head(7)
+    assert got["rank"].tolist() == list(range(1, 8))
+    assert got["home_team"].tolist() == want["home_team"].tolist()
+    assert got["prediction_date"].astype(str).tolist() == want["prediction_date"].astype(str).tolist()
