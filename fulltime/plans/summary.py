@@ -33,6 +33,11 @@ def win_rate_night(spark: SparkSession, root: str) -> DataFrame:
     return win_rates(_played_team_games(spark, root), "night_game")
 
 
+def _features(spark: SparkSession, root: str, features: DataFrame | None) -> DataFrame:
+    """The wide match table: the one given (a stored copy, read once per report), else built."""
+    return features if features is not None else build_match_features(spark, root)
+
+
 def _played_regular(spark: SparkSession, root: str) -> DataFrame:
     return regular_season(ingest_match_results(spark, root)).where(F.col("played"))
 
@@ -43,18 +48,19 @@ def margin_by_pair(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg(F.col("home_score") - F.col("away_score")).alias("mean_margin"))
 
 
-def margin_by_position(spark: SparkSession, root: str) -> DataFrame:
+def margin_by_position(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Mean margin per (home position, away position) before the match, all competitions."""
-    feats = build_match_features(spark, root)
+    feats = _features(spark, root, features)
     rows = feats.where(F.col("margin").isNotNull() & F.col("home_position").isNotNull()
                        & F.col("away_position").isNotNull())
     return rows.groupBy("home_position", "away_position").agg(
         F.count(F.lit(1)).alias("n"), F.avg("margin").alias("mean_margin"))
 
 
-def margin_crosstab_positions(spark: SparkSession, root: str, table_size: int = 16) -> DataFrame:
+def margin_crosstab_positions(spark: SparkSession, root: str, table_size: int = 16,
+                              features: DataFrame | None = None) -> DataFrame:
     """One row per home position, columns away_1..away_16 of mean margin, gaps 0.0."""
-    long = margin_by_position(spark, root).where(F.col("home_position").between(1, table_size))
+    long = margin_by_position(spark, root, features).where(F.col("home_position").between(1, table_size))
     positions = list(range(1, table_size + 1))
     wide = long.groupBy("home_position").pivot("away_position", positions).agg(F.first("mean_margin"))
     renamed = wide.select("home_position", *[F.col(str(p)).alias(f"away_{p}") for p in positions])
@@ -89,9 +95,9 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
     return density_histogram(scores, "series", "value", width=6, bins=11)
 
 
-def rest_spread_win_ci(spark: SparkSession, root: str) -> DataFrame:
+def rest_spread_win_ci(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Home-win share by rest difference (-10..10) with a 95% normal interval."""
-    feats = build_match_features(spark, root)
+    feats = _features(spark, root, features)
     rows = feats.where(F.col("home_win").isNotNull() & F.col("rest_spread").between(-10, 10))
     agg = rows.groupBy("rest_spread").agg(
         F.count(F.lit(1)).alias("n"), F.avg("home_win").alias("mean_home_win"), F.stddev_samp("home_win").alias("sd"))
@@ -107,9 +113,9 @@ REGRESSION_PAIRS = [
 ]
 
 
-def score_regression(spark: SparkSession, root: str) -> DataFrame:
+def score_regression(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Least-squares line, r2 and correlation for four (x, y) pairs in one pass."""
-    feats = build_match_features(spark, root).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    feats = _features(spark, root, features).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     aggs = []
     for i, (x, y) in enumerate(REGRESSION_PAIRS):
         xc, yc = F.col(x), F.col(y)
@@ -131,10 +137,10 @@ def score_regression(spark: SparkSession, root: str) -> DataFrame:
     return one.select(F.inline(rows))
 
 
-def top_recent_matches(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+def top_recent_matches(spark: SparkSession, root: str, n: int = 20, features: DataFrame | None = None) -> DataFrame:
     """The ``n`` most recent matches of the feature table, ranked 1 = most recent."""
     cols = ["match_id", "match_ts", "home_team", "away_team", "home_odds", "away_odds", "home_score", "away_score"]
-    top = build_match_features(spark, root).select(*cols).orderBy(
+    top = _features(spark, root, features).select(*cols).orderBy(
         F.col("match_ts").desc(), F.col("match_id").desc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("match_ts").desc(), F.col("match_id").desc()))
     return top.select(rank.cast("int").alias("rank"), *cols)

@@ -141,3 +141,16 @@ def test_team_crosstab_keeps_names_with_dots_and_spaces(spark):
     assert got.loc[(1, "St. George")].tolist() == [4.0, 0.0]
     assert got.loc[(1, "Manly")].tolist() == [0.0, -2.5]
     assert got.loc[(2, "Wests")].tolist() == [0.0, 1.0]
+
+
+def test_summaries_over_a_stored_feature_table_equal_the_built_one(spark, scratch):
+    from tests.compare import diff, rows_of
+
+    path = f"{scratch}/match_features"
+    features.write_match_features(features.build_match_features(spark, ROOT), path)
+    stored = spark.read.parquet(path)
+    for report in (summary.margin_by_position, summary.rest_spread_win_ci):
+        built = spark_pandas(report(spark, ROOT))
+        again = spark_pandas(report(spark, ROOT, features=stored))
+        cols = list(built.columns)
+        assert diff(rows_of(again, cols), rows_of(built, cols)) is None
