@@ -111,9 +111,11 @@ def write_match_features(features: DataFrame, path: str) -> None:
     """Write the table partitioned by competition and season.
 
     Dynamic partition overwrite replaces exactly the (competition, season) partitions present
-    in ``features``; other seasons stay untouched and a rebuild never duplicates rows.
+    in ``features``; other seasons stay untouched and a rebuild never duplicates rows. The
+    rebalancing shuffle clusters rows by partition and lets AQE split a large season over
+    several writer tasks.
     """
-    (features.repartition("competition_id", "season")
+    (features.hint("rebalance", "competition_id", "season")
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .partitionBy("competition_id", "season")

@@ -34,9 +34,12 @@ def append(df: DataFrame, path: str, partition_by: list[str] | None = None) -> N
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    """Overwrite only the partitions present in ``df``; one shuffle groups each partition's
-    rows into few files."""
-    (df.repartition(*partition_by).write.mode("overwrite")
+    """Overwrite only the partitions present in ``df``.
+
+    One rebalancing shuffle groups each partition's rows into few files; unlike a plain
+    repartition by the same columns, AQE splits a partition value that holds a large share of
+    the rows (a run writes one report or prediction date) over several tasks and files."""
+    (df.hint("rebalance", *partition_by).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
