@@ -1,0 +1,20 @@
+"""Intermediate tables in the cluster's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from fulltime.session import run_dir
+
+
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` as Parquet to a fresh shared folder and read it back.
+
+    The plan behind it runs once, its lineage ends there, and a lost executor costs no more
+    than a re-read. The lazy result still needs the files, so they stay; the folder is one of
+    the run's own below ``spark.checkpoint.dir`` and is cleaned with it.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, job)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
