@@ -34,7 +34,7 @@ TO_CHARACTERS = {b: b + BYTE_OFFSET for b in range(256)}
 TO_BYTES = {b + BYTE_OFFSET: b for b in range(256)}
 # Characters split at once, and characters of pre-tokens whose ids are remembered.
 PART_CHARS = 1 << 20
-REMEMBERED_CHARS = 1 << 22
+REMEMBERED_CHARS = 1 << 21
 
 # No match of the pattern holds white space after another character, so a text may be cut there.
 _CUT = regex.compile(r"\S(?=\s)")
@@ -112,20 +112,20 @@ def _codec(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
+def _id_lists(found: list[np.ndarray]) -> pa.Array:
+    offsets = np.cumsum([0, *map(len, found)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+
+
 def encode(text: Column, rank_path: str) -> Column:
     """Token ids of each text; a null text is an empty one. The rank file is read here, once,
     and travels with the job."""
     ranks = Path(rank_path).read_bytes()
 
     def ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(ranks)
-        found = [codec.encode(t.as_py() or "") for t in texts]
-        offsets = np.cumsum([0, *map(len, found)])
-        values = np.frombuffer(b"".join(found), np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
+        return _id_lists([_codec(ranks).encode(t.as_py() or "") for t in texts])
 
-    # Not declared deterministic, so that Spark encodes once where ids are used several times.
-    return F.arrow_udf(ids, "array<int>").asNondeterministic()(text)
+    return F.arrow_udf(ids, "array<int>")(text)
 
 
 def decode(ids: Column, rank_path: str) -> Column:
@@ -133,12 +133,25 @@ def decode(ids: Column, rank_path: str) -> Column:
     ranks = Path(rank_path).read_bytes()
 
     def texts(lists: pa.Array) -> pa.Array:
-        codec = _codec(ranks)
-        return pa.array([codec.decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
+        return pa.array([_codec(ranks).decode(x.values.to_numpy()) if x.is_valid else None for x in lists], pa.binary())
 
     return F.arrow_udf(texts, "binary")(ids)
 
 
+def encode_and_decode(text: Column, rank_path: str) -> Column:
+    """``ids`` of each text and the bytes ``decoded`` from them, in one pass over the texts and
+    with one copy of the vocabulary in a task."""
+    ranks = Path(rank_path).read_bytes()
+
+    def both(texts: pa.Array) -> pa.Array:
+        codec = _codec(ranks)
+        found = [codec.encode(t.as_py() or "") for t in texts]
+        decoded = pa.array(map(codec.decode, found), pa.binary())
+        return pa.StructArray.from_arrays([_id_lists(found), decoded], ["ids", "decoded"])
+
+    return F.arrow_udf(both, "struct<ids:array<int>,decoded:binary>")(text)
+
+
 def _rank_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
 
@@ -146,9 +159,8 @@ def _rank_path(tokenizer_dir: str | None) -> str:
 def document_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Number and digest of every document's token ids, and digest of the bytes decoded from
     them. The rank file lies in ``tokenizer_dir``, by default the folder in TOKENIZER_DIR."""
-    path = _rank_path(tokenizer_dir)
-    encoded = documents(spark, root).select("doc_id", encode(F.col("text"), path).alias("ids"))
-    decoded = encoded.withColumn("decoded", decode(F.col("ids"), path))
+    both = encode_and_decode(F.col("text"), _rank_path(tokenizer_dir))
+    decoded = documents(spark, root).select("doc_id", both.alias("_b")).select("doc_id", "_b.*")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
@@ -157,8 +169,7 @@ def document_round_trip(spark: SparkSession, root: str, tokenizer_dir: str | Non
 def tokenized_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """The documents as training input: key, source, token ids, and whether decoding the ids
     gives the text back."""
-    path = _rank_path(tokenizer_dir)
-    encoded = docs.select("doc_id", "source", "text", encode(F.col("text"), path).alias("ids"))
+    both = encode_and_decode(F.col("text"), _rank_path(tokenizer_dir))
     text = F.coalesce("text", F.lit("")).cast("binary")
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (decode(F.col("ids"), path) == text).alias("round_trip"))
+    return docs.select("doc_id", "source", "text", both.alias("_b")).select(
+        "doc_id", "source", "_b.ids", F.size("_b.ids").alias("n_tokens"), (F.col("_b.decoded") == text).alias("round_trip"))

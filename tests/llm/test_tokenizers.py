@@ -50,6 +50,9 @@ def test_both_run_over_documents(docs, no_docs):
     tokenized = byte_bpe.tokenized_documents(docs)
     rows = tokenized.collect()
     assert len(rows) == len(document_rows()) and all(r.round_trip for r in rows)
+    ranks = str(FOLDER / byte_bpe.RANK_FILE)
+    ids = docs.select("text", byte_bpe.encode(F.col("text"), ranks).alias("ids"))
+    assert all(bytes(r.b) == (r.text or "").encode() for r in ids.select("text", byte_bpe.decode(F.col("ids"), ranks).alias("b")).collect())
     model = str(FOLDER / token_counts.MODEL_FILE)
     counted = docs.select("text", token_counts.count_tokens(F.col("text"), model).alias("n")).collect()
     assert all((r.n == 0) == (not r.text) for r in counted)
