@@ -21,13 +21,13 @@ from fulltime.llm.storage import stored
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 SEED = 7
-# Bits a query's rotated coordinates are rounded to.
-QUERY_BITS = 6
 # Width of the error bound in standard deviations.
 ERROR_WIDTH = 4.0
 # A task compares one block of vectors with one block of queries.
 VECTORS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 12
+# Queries whose estimates a task holds at once.
+QUERIES_AT_ONCE = 1 << 8
 
 
 @lru_cache(maxsize=4)
@@ -37,18 +37,11 @@ def rotation(dimension: int) -> np.ndarray:
     return q * np.sign(np.diag(r))
 
 
-def _words(bits: np.ndarray) -> np.ndarray:
-    """Rows of bits packed into 64-bit words."""
-    padded = np.zeros((len(bits), -(-bits.shape[1] // 64) * 64), bool)
-    padded[:, :bits.shape[1]] = bits
-    return np.packbits(padded, axis=1).view(np.uint64)
-
-
 def encode(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Codes, norms, and the inner product of each unit vector with its code's unit vector."""
     norms = np.linalg.norm(vectors, axis=1)
     rotated = (vectors / norms[:, None]) @ rotation(vectors.shape[1])
-    return _words(rotated > 0), norms, np.abs(rotated).sum(axis=1) / np.sqrt(vectors.shape[1])
+    return np.packbits(rotated > 0, axis=1), norms, np.abs(rotated).sum(axis=1) / np.sqrt(vectors.shape[1])
 
 
 def _encode(vectors: pa.Array) -> pa.Array:
@@ -78,22 +71,15 @@ def _matrix(table: pa.Table) -> np.ndarray:
     return table["vector"].combine_chunks().flatten().to_numpy().reshape(len(table), -1)
 
 
-def _estimates(query: np.ndarray, codes: np.ndarray, norms: np.ndarray, fits: np.ndarray):
-    """Estimated inner products of one query with coded vectors, and their error bounds."""
-    dimension = len(query)
-    length = np.linalg.norm(query)
-    rotated = (query / length) @ rotation(dimension)
-    low, high = rotated.min(), rotated.max()
-    step = (high - low) / ((1 << QUERY_BITS) - 1) or 1.0
-    levels = np.rint((rotated - low) / step).astype(np.int64)
-    planes = _words(levels[None, :] >> np.arange(QUERY_BITS)[:, None] & 1 == 1)
-    dots = np.zeros(len(codes))
-    for bit, plane in enumerate(planes):
-        dots += (1 << bit) * np.bitwise_count(codes & plane).sum(axis=1, dtype=np.int64)
-    on = np.bitwise_count(codes).sum(axis=1, dtype=np.int64)
-    with_code = (2 * (low * on + step * dots) - (low * dimension + step * levels.sum())) / np.sqrt(dimension)
-    spread = np.sqrt(np.maximum(0, 1 - fits**2) / max(1, dimension - 1)) + step / 2
-    return length * norms * with_code / fits, ERROR_WIDTH * length * norms * spread / fits
+def estimates(queries: np.ndarray, codes: np.ndarray, norms: np.ndarray, fits: np.ndarray):
+    """Estimated inner products of queries (rows) with coded vectors (columns), and the error
+    bounds of a query of length one."""
+    dimension = queries.shape[1]
+    signs = np.unpackbits(codes, axis=1, count=dimension).astype(np.float32) * 2 - 1
+    scale = norms / fits
+    with_codes = (queries @ rotation(dimension)).astype(np.float32) @ signs.T
+    spread = np.sqrt(np.maximum(0, 1 - fits**2) / max(1, dimension - 1))
+    return with_codes * (scale / np.sqrt(dimension)), ERROR_WIDTH * scale * spread
 
 
 def _exact(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
@@ -101,36 +87,36 @@ def _exact(query: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     return (vectors * query).sum(axis=1)
 
 
-def nearest_in_block(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndarray, codes: np.ndarray,
-                     norms: np.ndarray, fits: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Ids and exact scores of the block's k nearest, the query's own row left out."""
-    estimates, errors = _estimates(query, codes, norms, fits)
-    estimates[ids == query_id] = -np.inf
-    order = np.argpartition(-estimates, min(2 * k, len(ids) - 1))[:2 * k]
-    order = order[np.isfinite(estimates[order])]
-    scores = _exact(query, vectors[order])
-    if len(order) > k:
-        to_beat = np.partition(scores, -k)[-k]
-        reach = estimates + errors >= to_beat
-        reach[order] = True
-        order = np.nonzero(reach & np.isfinite(estimates))[0]
-        scores = _exact(query, vectors[order])
-    best = np.lexsort((ids[order], -scores))[:k]
-    return ids[order][best], scores[best]
+def _best(query: np.ndarray, guesses: np.ndarray, errors: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
+          k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ids and exact scores of the k nearest; a guess of minus infinity takes a row out."""
+    rows = np.argpartition(-guesses, min(2 * k, len(ids) - 1))[:2 * k]
+    rows = rows[np.isfinite(guesses[rows])]
+    scores = _exact(query, vectors[rows])
+    if len(rows) > k:
+        reach = guesses + errors * np.linalg.norm(query) >= np.partition(scores, -k)[-k]
+        reach[rows] = True
+        rows = np.nonzero(reach & np.isfinite(guesses))[0]
+        scores = _exact(query, vectors[rows])
+    best = np.lexsort((ids[rows], -scores))[:k]
+    return ids[rows][best], scores[best]
 
 
 def _search_block(k: int):
     def search(vectors: pa.Table, queries: pa.Table) -> pa.Table:
-        found = []
+        found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
         if len(vectors) and len(queries):
             ids, matrix = vectors["id"].to_numpy(), _matrix(vectors)
-            codes = np.frombuffer(b"".join(vectors["code"].to_pylist()), np.uint64).reshape(len(ids), -1)
-            norms, fits = vectors["norm"].to_numpy(), vectors["fit"].to_numpy()
-            for query_id, query in zip(queries["id"].to_pylist(), _matrix(queries)):
-                near, scores = nearest_in_block(query_id, query, ids, matrix, codes, norms, fits, k)
-                found.append((np.full(len(near), query_id), near, scores))
-        columns = [np.concatenate(c) for c in zip(*found)] or [np.zeros(0, np.int64)] * 2 + [np.zeros(0)]
-        return pa.table(columns, ["query_id", "vec_id", "score"])
+            codes = np.frombuffer(b"".join(vectors["code"].to_pylist()), np.uint8).reshape(len(ids), -1)
+            query_ids, wanted = queries["id"].to_numpy(), _matrix(queries)
+            for at in range(0, len(wanted), QUERIES_AT_ONCE):
+                part = wanted[at:at + QUERIES_AT_ONCE]
+                guesses, errors = estimates(part, codes, vectors["norm"].to_numpy(), vectors["fit"].to_numpy())
+                for query_id, query, own in zip(query_ids[at:], part, guesses):
+                    own[ids == query_id] = -np.inf
+                    near, scores = _best(query, own, errors, ids, matrix, k)
+                    found.append((np.full(len(near), query_id), near, scores))
+        return pa.table([np.concatenate(c) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
     return search
 
