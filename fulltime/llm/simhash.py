@@ -146,6 +146,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     components = linked.join(smallest, "root").select("fp", "component_id")
     labels = (first.join(components, "fp", "left")
               .select("fp", F.coalesce("component_id", "first_id").alias("component_id")))
+    # Both sides of the last join are tables, so Spark can split a fingerprint with many copies.
+    labels = stored(labels, "fingerprint-labels")
     return prints.join(labels, "fp").select(F.col("id").alias(key), "fp", "component_id")
 
 
