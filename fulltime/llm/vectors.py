@@ -21,8 +21,8 @@ from fulltime.llm.storage import stored
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 SEED = 7
-# Width of the error bound in standard deviations.
-ERROR_WIDTH = 4.0
+# Width of the error bound in standard deviations: 0.6% of errors are further off to one side.
+ERROR_WIDTH = 2.5
 # A task compares one block of vectors with one block of queries.
 VECTORS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 12
