@@ -4,48 +4,56 @@ so a saved model scores raw feature rows exactly as it was trained."""
 
 from __future__ import annotations
 
-import math
 import random
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
-from pyspark.ml.feature import Imputer, OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
+from pyspark.ml.feature import (
+    ElementwiseProduct, Imputer, Normalizer, OneHotEncoder, QuantileDiscretizer, SQLTransformer, StringIndexer,
+    VectorAssembler,
+)
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fulltime.ml.datasets import CLASSES
+from fulltime.ml.datasets import CLASSES, STRING_COLUMNS
 
 # Trees split a missing numeric value off on this stand-in (features are never this low).
 MISSING = -1.0e6
+# Bins of a number that is taken as a category.
+BINS = 4
 
 
-def _encoder(numeric: list[str], categorical: list[str], impute: bool) -> list:
-    """Stages turning raw feature columns into ``features``: categorical columns become
-    string indices, numeric ones doubles (missing imputed for the linear model, a stand-in
-    value for trees)."""
-    selects = ["*"]
-    for c in categorical:
-        selects.append(f"coalesce(CAST(`{c}` AS STRING), 'missing') AS `cat__{c}`")
-    for c in numeric:
-        if impute:
-            selects.append(f"CAST(`{c}` AS DOUBLE) AS `num__{c}`")
-        else:
-            selects.append(f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}) AS `num__{c}`")
+def _encoder(numeric: list[str], categorical: list[str], linear: bool) -> list:
+    """Stages turning raw feature columns into ``features``.
+
+    Numbers taken as categories fall into a few bins with about equally many training rows,
+    missing ones into the lowest, so a predictor with many values costs few coefficients and no
+    tree limit on categories is met. For the linear model other missing numbers take the
+    training mean and categories become indicators.
+    """
+    texts = [c for c in categorical if c in STRING_COLUMNS]
+    binned = [c for c in categorical if c not in STRING_COLUMNS]
+    missing = f"{MISSING}D" if not linear else "double('NaN')"
+    selects = ["*", *[f"coalesce(`{c}`, 'missing') AS `cat__{c}`" for c in texts],
+               *[f"coalesce(CAST(`{c}` AS DOUBLE), {missing}) AS `num__{c}`" for c in numeric],
+               *[f"coalesce(CAST(`{c}` AS DOUBLE), {MISSING}D) AS `bin__{c}`" for c in binned]]
     stages = [SQLTransformer(statement=f"SELECT {', '.join(selects)} FROM __THIS__")]
     num_cols = [f"num__{c}" for c in numeric]
-    if impute and numeric:
+    if linear and numeric:
         stages.append(Imputer(inputCols=num_cols, outputCols=[f"imp__{c}" for c in numeric], strategy="mean"))
         num_cols = [f"imp__{c}" for c in numeric]
-    if categorical:
-        stages.append(StringIndexer(inputCols=[f"cat__{c}" for c in categorical],
-                                    outputCols=[f"idx__{c}" for c in categorical], handleInvalid="keep",
-                                    stringOrderType="alphabetAsc"))
+    if binned:
+        stages.append(QuantileDiscretizer(inputCols=[f"bin__{c}" for c in binned], outputCols=[f"idx__{c}" for c in binned],
+                                          numBuckets=BINS))
+    if texts:
+        stages.append(StringIndexer(inputCols=[f"cat__{c}" for c in texts], outputCols=[f"idx__{c}" for c in texts],
+                                    handleInvalid="keep", stringOrderType="alphabetAsc"))
     cat_cols = [f"idx__{c}" for c in categorical]
-    if impute and categorical:
-        stages.append(OneHotEncoder(inputCols=cat_cols, outputCols=[f"oh__{c}" for c in categorical],
-                                    handleInvalid="keep", dropLast=True))
+    if linear and categorical:
+        stages.append(OneHotEncoder(inputCols=cat_cols, outputCols=[f"oh__{c}" for c in categorical], dropLast=True))
         cat_cols = [f"oh__{c}" for c in categorical]
     stages.append(VectorAssembler(inputCols=num_cols + cat_cols, outputCol="features", handleInvalid="keep"))
     return stages
@@ -84,21 +92,30 @@ def boosted_pipeline(numeric: list[str], categorical: list[str], p: TreeParams,
     gbt = GBTClassifier(featuresCol="features", labelCol="label", maxDepth=min(p.max_depth, 30), maxIter=p.trees,
                         minInstancesPerNode=p.min_rows, subsamplingRate=p.sample_rate, stepSize=p.learn_rate,
                         featureSubsetStrategy=str(p.col_sample_rate) if p.col_sample_rate < 1 else "all",
-                        minInfoGain=p.min_split_gain, maxBins=64, seed=seed)
+                        minInfoGain=p.min_split_gain, seed=seed)
     ovr = OneVsRest(classifier=gbt, featuresCol="features", labelCol="label", parallelism=len(CLASSES))
-    return Pipeline(stages=_encoder(numeric, categorical, impute=False) + [ovr])
+    return Pipeline(stages=_encoder(numeric, categorical, linear=False) + [ovr])
+
 
+def glm_pipeline(numeric: list[str], categorical: list[str], weights: dict[str, float], turns: int = 200) -> Pipeline:
+    """Unpenalised multinomial logistic model over rows weighted by class.
 
-def glm_pipeline(numeric: list[str], categorical: list[str]) -> Pipeline:
+    Weighting makes the model see rare classes more often than they are; dividing the
+    probabilities by the weights undoes that, inside the saved pipeline. ``turns`` limits the
+    optimiser's iterations.
+    """
     lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
-                            regParam=0.0, elasticNetParam=0.0, standardization=True, maxIter=200, tol=1e-8)
-    return Pipeline(stages=_encoder(numeric, categorical, impute=True) + [lr])
+                            regParam=0.0, elasticNetParam=0.0, standardization=True, maxIter=turns, tol=1e-8)
+    shares = Vectors.dense([1.0 / weights.get(c, 1.0) for c in CLASSES])
+    undo = ElementwiseProduct(scalingVec=shares, inputCol="probability", outputCol="unweighted")
+    return Pipeline(stages=[*_encoder(numeric, categorical, linear=True), lr, undo,
+                            Normalizer(p=1.0, inputCol="unweighted", outputCol="class_probability")])
 
 
 def class_probabilities(model: PipelineModel, scored: DataFrame) -> DataFrame:
     """Add p_home, p_away, p_draw (summing to 1) to rows scored by ``model``.
 
-    Logistic models give probabilities directly. A one-vs-rest boosted model gives one
+    Logistic models give them in ``class_probability``. A one-vs-rest boosted model gives one
     margin per class; each margin m maps to the binary probability 1 / (1 + exp(-2m)),
     and the three are normalised to sum to one.
     """
@@ -111,7 +128,7 @@ def class_probabilities(model: PipelineModel, scored: DataFrame) -> DataFrame:
         total = sig[0] + sig[1] + sig[2]
         probs = [s / total for s in sig]
     else:
-        prob = vector_to_array(F.col("probability"))
+        prob = vector_to_array(F.col("class_probability"))
         probs = [F.coalesce(prob.getItem(i), F.lit(0.0)) for i in range(k)]
     return scored.withColumns({"p_home": probs[0], "p_away": probs[1], "p_draw": probs[2]})
 
@@ -134,11 +151,8 @@ def feature_names(scored: DataFrame) -> list[str]:
 
 
 def clean_term(name: str) -> str:
-    for prefix in ("imp__", "num__", "oh__", "idx__", "cat__"):
+    for prefix in ("imp__", "num__", "oh__", "idx__", "cat__", "bin__"):
         if name.startswith(prefix):
             return name[len(prefix):]
     return name
 
-
-def safe_log(x: float) -> float:
-    return math.log(max(x, 1e-15))

@@ -1,33 +1,43 @@
 """Training, evaluation, model store and scoring jobs.
 
 A model store is a folder with ``models/<model_id>`` (saved pipelines) and append-only
-parquet tables ``runs`` (parameters, predictors, categorical list), ``metrics`` (one row per
-model, split and metric), ``importance`` and ``coefficients``. Fitting and scoring run on
-the cluster; only the random-search parameters and the per-model metric values (a handful
-of numbers) pass through the driver.
+parquet tables ``runs`` (one row per training run with its models, parameters and
+predictors), ``metrics`` (one row per run, model, split and metric), ``importance`` and
+``coefficients``. A run's row is written last, so a run that was stopped does not count.
+
+Training is one job and using a model another: every function that needs a model, a feature
+table or a prediction table takes a stored one, and makes its own only if none is given.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.ml.datasets import (
-    categorical_choice, collinear_screen, numeric_predictors, training_rows, with_class_weights,
+    CLASSES, categorical_predictors, chronological_split, class_weight, class_weight_table, collinear_screen,
+    numeric_predictors, training_rows,
 )
 from fulltime.ml.models import (
     boosted_pipeline, class_probabilities, clean_term, feature_names, glm_pipeline, predicted_winner,
     sample_tree_params,
 )
 from fulltime.params import run_time
+from fulltime.plans.features import future_feature_table
 from fulltime.session import run_dir
+from fulltime.sinks.writers import append, read_if_exists, replace_partitions
 
-BOOSTED_CANDIDATES = 4
+BOOSTED_CANDIDATES = 6
 METRICS = ["mse", "rmse", "r2"]
+# Optimiser iterations that the linear model may take; the last part of the training rows chooses.
+GLM_TURNS = [2, 3, 5, 8, 16, 32]
+RUN_SCHEMA = ("run_id string, kind string, seed int, models array<struct<model_id:string,rank:int,"
+              "params:map<string,string>>>, predictors array<string>, categorical array<string>")
 
 
 def store_dir(spark: SparkSession, store: str | None) -> str:
@@ -35,14 +45,14 @@ def store_dir(spark: SparkSession, store: str | None) -> str:
 
 
 def split_metrics(scored: DataFrame, with_logloss: bool = True, with_n: bool = False) -> DataFrame:
-    """(split, metric, value) from rows with ``label``, ``split`` and class probabilities."""
-    p_true = (F.when(F.col("label") == 0, F.col("p_home")).when(F.col("label") == 1, F.col("p_away"))
-              .otherwise(F.col("p_draw")))
+    """(split, metric, value) from rows with ``label``, ``split`` and class probabilities. A
+    winner that was given probability zero makes the log loss infinite."""
+    p_true = F.element_at(F.array("p_home", "p_away", "p_draw"), F.col("label").cast("int") + 1)
     agg = scored.groupBy("split").agg(
         F.count(F.lit(1)).cast("double").alias("n"),
         F.avg((F.lit(1.0) - p_true) ** 2).alias("mse"),
         F.var_pop("label").alias("__var"),
-        F.avg(-F.log(F.greatest(p_true, F.lit(1e-15)))).alias("logloss"),
+        F.avg(F.when(p_true > 0, -F.log(p_true)).otherwise(F.lit(math.inf))).alias("logloss"),
     )
     agg = agg.withColumn("rmse", F.sqrt("mse")).withColumn(
         "r2", F.when(F.col("__var") > 0, F.lit(1.0) - F.col("mse") / F.col("__var")))
@@ -51,211 +61,206 @@ def split_metrics(scored: DataFrame, with_logloss: bool = True, with_n: bool = F
         F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in names])))
 
 
-def _score(model: PipelineModel, rows: DataFrame) -> DataFrame:
+def class_shares(train: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the training class shares as probabilities: what a model has to beat."""
+    counts = {r["label"]: r["count"] for r in train.groupBy("label").count().collect()}
+    shares = [counts.get(float(i), 0) / sum(counts.values()) for i in range(len(CLASSES))]
+    return rows.withColumns({f"p_{c}": F.lit(s) for c, s in zip(CLASSES, shares)})
+
+
+def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return class_probabilities(model, model.transform(rows))
 
 
-def _append(df: DataFrame, path: str) -> None:
-    df.write.mode("append").parquet(path)
+def _log_metrics(metrics: DataFrame, store: str, run_id: str, model_id: str, rank: int = 1) -> None:
+    append(metrics.select(F.lit(run_id).alias("run_id"), F.lit(model_id).alias("model_id"), F.lit(rank).alias("rank"),
+                          "split", "metric", "value"), f"{store}/metrics")
 
 
-def _log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int, params: dict,
+def _log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int, models: list[tuple],
              predictors: list[str], categorical: list[str]) -> None:
-    row = [(run_id, kind, seed, {k: str(v) for k, v in params.items()}, predictors, categorical)]
-    df = spark.createDataFrame(row, "run_id string, kind string, seed int, params map<string,string>, "
-                                    "predictors array<string>, categorical array<string>")
-    _append(df.withColumn("logged_at", F.localtimestamp()), f"{store}/runs")
-
+    models = [(model_id, rank, {k: str(v) for k, v in params.items()}) for model_id, rank, params in models]
+    run = spark.createDataFrame([(run_id, kind, seed, models, predictors, categorical)], RUN_SCHEMA)
+    append(run.withColumn("logged_at", F.localtimestamp()), f"{store}/runs")
 
-def baseline_mse(train: DataFrame, rows: DataFrame) -> float:
-    """Multinomial MSE of always predicting the training class shares (the quality bar)."""
-    shares = train.groupBy("label").count().collect()
-    total = sum(r["count"] for r in shares)
-    share = {int(r["label"]): r["count"] / total for r in shares}
-    p_true = F.when(F.col("label") == 0, share.get(0, 0.0)).when(F.col("label") == 1, share.get(1, 0.0)).otherwise(
-        share.get(2, 0.0))
-    return rows.agg(F.avg((F.lit(1.0) - p_true) ** 2)).first()[0]
 
+def run_of_model(spark: SparkSession, store: str, model_id: str) -> str | None:
+    """The latest run that saved the model."""
+    runs = read_if_exists(spark, f"{store}/runs")
+    if runs is None:
+        return None
+    saved = runs.where(F.exists("models", lambda m: m["model_id"] == model_id))
+    return saved.agg(F.max_by("run_id", "logged_at")).first()[0]
 
-def train_boosted(spark: SparkSession, root: str, seed: int = 1234, candidates: int = BOOSTED_CANDIDATES,
-                  store: str | None = None, keep: int = 2) -> tuple[str, DataFrame]:
-    """Random search over boosted-tree parameters; keeps and logs the ``keep`` best by test R2.
 
-    Returns (store folder, metrics of the kept models with their rank).
-    """
-    store = store_dir(spark, store)
-    rows = training_rows(spark, root)
+def train_boosted(rows: DataFrame, store: str, seed: int, candidates: int = BOOSTED_CANDIDATES,
+                  keep: int = 2) -> DataFrame:
+    """Random search over boosted-tree parameters; saves and logs the ``keep`` best by test R2
+    and returns their metrics with their rank."""
+    spark = rows.sparkSession
     train = rows.where(F.col("split") == "train")
-    numeric = numeric_predictors()
-    categorical = categorical_choice(seed)
-    numeric = [c for c in numeric if c not in categorical]
+    categorical = categorical_predictors(seed)
+    numeric = [c for c in numeric_predictors() if c not in categorical]
     results = []
     for i, params in enumerate(sample_tree_params(seed, candidates)):
         model = boosted_pipeline(numeric, categorical, params, seed).fit(train)
-        metrics = split_metrics(_score(model, rows), with_logloss=False)
-        values = {(r["split"], r["metric"]): r["value"] for r in metrics.collect()}
-        results.append((values.get(("test", "r2")) or float("-inf"), i, params, model, metrics))
+        metrics = split_metrics(score(model, rows), with_logloss=False).collect()
+        test_r2 = next((r["value"] for r in metrics if (r["split"], r["metric"]) == ("test", "r2")), None)
+        results.append((-math.inf if test_r2 is None else test_r2, i, params, model, metrics))
     results.sort(key=lambda r: (-r[0], r[1]))
     run_id = uuid.uuid4().hex
-    kept = []
+    kept, models = [], []
     for rank, (_, i, params, model, metrics) in enumerate(results[:keep], start=1):
         model_id = f"gbt-{seed}-{i}"
         model.write().overwrite().save(f"{store}/models/{model_id}")
-        _log_run(spark, store, run_id, "boosted", seed, {"model_id": model_id, "rank": rank, **params.as_dict()},
-                 numeric + categorical, categorical)
-        m = metrics.select(F.lit(model_id).alias("model_id"), F.lit(rank).alias("rank"), "split", "metric", "value")
-        _append(m.withColumn("run_id", F.lit(run_id)), f"{store}/metrics")
-        importance_table(spark, model, rows.limit(1), numeric + categorical).write.mode("overwrite").parquet(
-            f"{store}/importance/{model_id}")
-        kept.append(m)
-    out = kept[0]
-    for m in kept[1:]:
-        out = out.unionByName(m)
-    return store, out
-
-
-def importance_table(spark: SparkSession, model: PipelineModel, sample: DataFrame, predictors: list[str]) -> DataFrame:
-    """Relative, scaled and percentage importance per predictor of a boosted model: the mean
-    of the per-class trees' importances (each tree model's importances sum to one)."""
-    ovr = model.stages[-1]
-    names = [clean_term(n) for n in feature_names(model.transform(sample))]
-    totals = [0.0] * len(names)
-    for m in ovr.models:
-        imp = m.featureImportances.toArray()
-        for j in range(min(len(imp), len(names))):
-            totals[j] += float(imp[j]) / len(ovr.models)
-    rows = [(names[j], totals[j]) for j in range(len(names))]
-    df = spark.createDataFrame(rows, "predictor string, relative_importance double")
-    return df.select(
-        "predictor", "relative_importance",
-        (F.col("relative_importance") / F.max("relative_importance").over(_all())).alias("scaled_importance"),
-        (F.col("relative_importance") / F.sum("relative_importance").over(_all())).alias("percentage"),
-    )
-
-
-def _all():
-    from pyspark.sql import Window
-
-    return Window.partitionBy(F.lit(1))
+        importance_table(model, rows).write.mode("overwrite").parquet(f"{store}/importance/{model_id}")
+        kept += [(model_id, rank, r["split"], r["metric"], r["value"]) for r in metrics]
+        models.append((model_id, rank, params.as_dict()))
+        _log_metrics(spark.createDataFrame(metrics, "split string, metric string, value double"), store, run_id,
+                     model_id, rank)
+    _log_run(spark, store, run_id, "boosted", seed, models, numeric + categorical, categorical)
+    return spark.createDataFrame(kept, "model_id string, rank int, split string, metric string, value double")
 
 
-def train_boosted_grid(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
+def importance_table(model: PipelineModel, rows: DataFrame) -> DataFrame:
+    """Relative, scaled and percentage importance per predictor of a boosted model: the mean
+    of the per-class trees' importances (each tree model's importances sum to one)."""
+    trees = [m.featureImportances.toArray() for m in model.stages[-1].models]
+    names = [clean_term(n) for n in feature_names(model.transform(rows.limit(1)))]
+    means = [float(sum(t[j] for t in trees)) / len(trees) for j in range(len(names))]
+    df = rows.sparkSession.createDataFrame(list(zip(names, means)), "predictor string, relative_importance double")
+    everything = Window.partitionBy(F.lit(1))
+    relative = F.col("relative_importance")
+    return df.select("predictor", "relative_importance",
+                     F.try_divide(relative, F.max(relative).over(everything)).alias("scaled_importance"),
+                     F.try_divide(relative, F.sum(relative).over(everything)).alias("percentage"))
+
+
+def train_boosted_grid(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                       features: DataFrame | None = None) -> DataFrame:
     """Metrics of the two best boosted-tree models of a seeded random search."""
-    _, metrics = train_boosted(spark, root, seed)
-    return metrics.select("model_id", "rank", "split", "metric", "value")
+    return train_boosted(training_rows(spark, root, features=features), store_dir(spark, store), seed)
 
 
-def variable_importance(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
-    """Importance of each predictor in the best boosted-tree model."""
-    store, metrics = train_boosted(spark, root, seed)
-    best = metrics.where(F.col("rank") == 1).select("model_id").first()["model_id"]
-    return spark.read.parquet(f"{store}/importance/{best}")
+def variable_importance(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                        model_id: str | None = None) -> DataFrame:
+    """Importance of each predictor in a saved boosted-tree model, by default the best of a new
+    search."""
+    store = store_dir(spark, store)
+    if model_id is None:
+        metrics = train_boosted(training_rows(spark, root), store, seed)
+        model_id = metrics.where(F.col("rank") == 1).first()["model_id"]
+    return spark.read.parquet(f"{store}/importance/{model_id}")
 
 
 def training_seed_sweep(spark: SparkSession, root: str, first_seed: int = 1, last_seed: int = 2,
-                        store: str | None = None) -> DataFrame:
-    """Best boosted model's metrics per seed; seeds already logged in ``store`` are skipped,
-    so a stopped sweep resumes where it stopped."""
+                        store: str | None = None, features: DataFrame | None = None) -> DataFrame:
+    """Best boosted model's metrics per seed. Seeds with a run in ``store`` are skipped, so a
+    stopped sweep resumes where it stopped."""
     store = store_dir(spark, store)
-    for seed in range(first_seed, last_seed + 1):
-        try:
-            done = spark.read.parquet(f"{store}/runs").where((F.col("seed") == seed) & (F.col("kind") == "boosted"))
-            if done.limit(1).count() > 0:
-                continue
-        except AnalysisException:
-            pass
-        train_boosted(spark, root, seed, store=store)
-    runs = spark.read.parquet(f"{store}/runs").where(F.col("kind") == "boosted")
-    best = runs.where(F.col("params")["rank"] == "1").select("run_id", "seed", F.col("params")["model_id"].alias("mid"))
-    metrics = spark.read.parquet(f"{store}/metrics")
-    joined = metrics.join(best, "run_id").where(F.col("model_id") == F.col("mid"))
-    return joined.where(F.col("seed").between(first_seed, last_seed)).select(
-        F.col("seed").cast("int"), "model_id", "split", "metric", "value")
-
-
-def fit_glm(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None) -> tuple[str, str, DataFrame]:
-    """Fit the class-balanced multinomial logistic model on training rows and log it.
-
-    Returns (store, model_id, scored rows of both splits).
+    runs = read_if_exists(spark, f"{store}/runs")
+    done = set() if runs is None else {r["seed"] for r in runs.where("kind = 'boosted'").select("seed").distinct().collect()}
+    missing = [seed for seed in range(first_seed, last_seed + 1) if seed not in done]
+    if missing:
+        rows = training_rows(spark, root, features=features)
+        for seed in missing:
+            train_boosted(rows, store, seed)
+    best = (spark.read.parquet(f"{store}/runs").where(F.col("kind") == "boosted")
+            .where(F.col("seed").between(first_seed, last_seed)).select("run_id", "seed"))
+    metrics = spark.read.parquet(f"{store}/metrics").where(F.col("rank") == 1)
+    return metrics.join(best, "run_id").select("seed", "model_id", "split", "metric", "value")
+
+
+def _fit_linear(train: DataFrame, numeric: list[str], categorical: list[str], turns: int) -> PipelineModel:
+    weights = {r["winner"]: r["weight"] for r in class_weight_table(train).collect()}
+    return glm_pipeline(numeric, categorical, weights, turns).fit(train.withColumn("weight", class_weight(weights)))
+
+
+def fit_glm(rows: DataFrame, store: str, seed: int = 1234) -> str:
+    """Fit the class-balanced multinomial logistic model on training rows, save and log it;
+    returns its id.
+
+    Without a penalty, many predictors fit few matches of a rare class too well. The optimiser
+    therefore stops after the number of iterations that predicts the last quarter of the
+    training rows best when fitted on the earlier ones.
     """
-    store = store_dir(spark, store)
-    rows = training_rows(spark, root)
-    train = rows.where(F.col("split") == "train")
-    categorical = categorical_choice(seed)
-    screened = collinear_screen(train, numeric_predictors())
-    numeric = [name for name, kept, _ in screened if kept and name not in categorical]
-    model = glm_pipeline(numeric, categorical).fit(with_class_weights(train))
-    model_id = f"glm-{seed}"
+    spark = rows.sparkSession
+    train = rows.where(F.col("split") == "train").cache()
+    categorical = categorical_predictors(seed)
+    numeric = [name for name, kept, _ in collinear_screen(train, numeric_predictors()) if kept and name not in categorical]
+    inner = chronological_split(train.drop("split"))
+    losses = {}
+    for turns in GLM_TURNS:
+        trial = _fit_linear(inner.where(F.col("split") == "train"), numeric, categorical, turns)
+        loss = split_metrics(score(trial, inner)).where("split = 'test' and metric = 'logloss'").first()
+        losses[turns] = loss["value"] if loss else 0.0
+    turns = min(losses, key=losses.get)
+    model = _fit_linear(train, numeric, categorical, turns)
+
+    model_id, run_id = f"glm-{seed}", uuid.uuid4().hex
     model.write().overwrite().save(f"{store}/models/{model_id}")
-    run_id = uuid.uuid4().hex
-    _log_run(spark, store, run_id, "glm", seed, {"model_id": model_id, "regParam": 0.0, "standardization": True},
+    coefficient_frame(model, train).write.mode("overwrite").parquet(f"{store}/coefficients/{model_id}")
+    _log_metrics(split_metrics(score(model, rows)), store, run_id, model_id)
+    _log_run(spark, store, run_id, "glm", seed, [(model_id, 1, {"regParam": 0.0, "standardization": True, "maxIter": turns})],
              numeric + categorical, categorical)
-    scored = _score(model, rows)
-    m = split_metrics(scored)
-    _append(m.select(F.lit(run_id).alias("run_id"), F.lit(model_id).alias("model_id"), F.lit(1).alias("rank"),
-                     "split", "metric", "value"), f"{store}/metrics")
-    coefficient_frame(spark, model, scored, train).write.mode("overwrite").parquet(f"{store}/coefficients/{model_id}")
-    return store, model_id, scored
+    train.unpersist()
+    return model_id
 
 
-def train_multinomial_glm(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
-    """Train and test metrics (mse, rmse, r2, logloss) of the multinomial logistic model."""
-    _, _, scored = fit_glm(spark, root, seed)
-    return split_metrics(scored)
-
-
-def coefficient_frame(spark: SparkSession, model: PipelineModel, scored: DataFrame, train: DataFrame) -> DataFrame:
+def coefficient_frame(model: PipelineModel, train: DataFrame) -> DataFrame:
     """Coefficients per (class, term) on the original scale, and on the standardised scale
     (times the term's standard deviation over training rows; the intercept as if every
-    term were centred)."""
-    lr = model.stages[-1]
+    term were centred). The intercepts hold the correction for the class weights, so a softmax
+    of the class sums gives the model's probabilities."""
+    scored = model.transform(train)
     names = [clean_term(n) for n in feature_names(scored)]
-    coef = lr.coefficientMatrix.toArray()
-    intercepts = lr.interceptVector.toArray()
-    features = model.transform(train).select(vector_to_array_col("features"))
-    k = len(names)
-    stats = features.agg(*[F.avg(F.col("__f")[j]).alias(f"m{j}") for j in range(k)],
-                         *[F.stddev_samp(F.col("__f")[j]).alias(f"s{j}") for j in range(k)]).first()
+    linear, undo = model.stages[-3], model.stages[-2]
+    coef, intercepts = linear.coefficientMatrix.toArray(), linear.interceptVector.toArray()
+    values = scored.select(F.posexplode(vector_to_array("features")).alias("term", "value"))
+    stats = {r["term"]: r for r in values.groupBy("term").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")).collect()}
     rows = []
-    for ci, cls in enumerate(["home", "away", "draw"][: coef.shape[0]]):
-        shift = 0.0
-        for j, term in enumerate(names):
-            c = float(coef[ci, j])
-            sd = stats[f"s{j}"] or 0.0
-            mean = stats[f"m{j}"] or 0.0
-            shift += c * mean
-            rows.append((cls, term, c, c * sd))
-        rows.append((cls, "intercept", float(intercepts[ci]), float(intercepts[ci]) + shift))
-    return spark.createDataFrame(rows, "class string, term string, coefficient double, standardized_coefficient double")
-
+    for c, name in enumerate(CLASSES[:len(coef)]):
+        rows += [(name, term, float(coef[c, j]), float(coef[c, j]) * (stats[j]["sd"] or 0.0)) for j, term in enumerate(names)]
+        intercept = float(intercepts[c]) + math.log(undo.getScalingVec()[c])
+        centred = intercept + sum(float(coef[c, j]) * stats[j]["mean"] for j in range(len(names)))
+        rows.append((name, "intercept", intercept, centred))
+    return train.sparkSession.createDataFrame(
+        rows, "class string, term string, coefficient double, standardized_coefficient double")
 
-def vector_to_array_col(name: str):
-    from pyspark.ml.functions import vector_to_array
 
-    return vector_to_array(F.col(name)).alias("__f")
+def saved_or_new_glm(spark: SparkSession, root: str, store: str, model_id: str | None, seed: int = 1234) -> str:
+    """``model_id``, or the id of a model fitted now when it is None."""
+    return model_id or fit_glm(training_rows(spark, root), store, seed)
 
 
-def coefficient_table(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
-    """Coefficients of the fitted multinomial logistic model per class and term."""
-    store, model_id, _ = fit_glm(spark, root, seed)
-    return spark.read.parquet(f"{store}/coefficients/{model_id}")
+def train_multinomial_glm(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                          features: DataFrame | None = None) -> DataFrame:
+    """Train and test metrics (mse, rmse, r2, logloss) of the multinomial logistic model."""
+    store = store_dir(spark, store)
+    model_id = fit_glm(training_rows(spark, root, features=features), store, seed)
+    run_id = run_of_model(spark, store, model_id)
+    return spark.read.parquet(f"{store}/metrics").where(F.col("run_id") == run_id).select("split", "metric", "value")
 
 
-def evaluate_saved(spark: SparkSession, model_path: str, rows: DataFrame) -> DataFrame:
-    """n, mse, rmse, r2 and logloss per split of a saved model over labelled, split rows."""
-    model = PipelineModel.load(model_path)
-    return split_metrics(_score(model, rows), with_n=True)
+def coefficient_table(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                      model_id: str | None = None) -> DataFrame:
+    """Coefficients of a multinomial logistic model per class and term."""
+    store = store_dir(spark, store)
+    return spark.read.parquet(f"{store}/coefficients/{saved_or_new_glm(spark, root, store, model_id, seed)}")
 
 
-def model_metrics(spark: SparkSession, root: str, seed: int = 1234) -> DataFrame:
-    """Fit, save and reload the outcome model, then measure it on each split; appended to
-    the store's metrics table."""
-    store, model_id, _ = fit_glm(spark, root, seed)
-    rows = training_rows(spark, root)
-    out = evaluate_saved(spark, f"{store}/models/{model_id}", rows).cache()
-    _append(out.select(F.lit("evaluation").alias("run_id"), F.lit(model_id).alias("model_id"), F.lit(1).alias("rank"),
-                       "split", "metric", "value"), f"{store}/metrics")
-    return out
+def model_metrics(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                  model_id: str | None = None, features: DataFrame | None = None) -> DataFrame:
+    """n, mse, rmse, r2 and logloss of a saved model on each split, appended to the store's
+    metrics under the run that saved the model."""
+    store = store_dir(spark, store)
+    rows = training_rows(spark, root, features=features)
+    model_id = model_id or fit_glm(rows, store, seed)
+    model = PipelineModel.load(f"{store}/models/{model_id}")
+    values = split_metrics(score(model, rows), with_n=True).collect()
+    metrics = spark.createDataFrame(values, "split string, metric string, value double")
+    _log_metrics(metrics, store, run_of_model(spark, store, model_id), model_id)
+    return metrics
 
 
 PREDICTION_COLUMNS = ["competition_id", "home_team", "away_team", "match_ts", "home_odds", "away_odds", "p_home",
@@ -265,35 +270,36 @@ PREDICTION_COLUMNS = ["competition_id", "home_team", "away_team", "match_ts", "h
 def score_coming(spark: SparkSession, root: str, model_path: str, as_of=None) -> DataFrame:
     """Features of coming fixtures over all history before the run time, scored by a saved
     model into class probabilities."""
-    from fulltime.plans.features import future_feature_table
-
     now = run_time(spark, as_of)
-    table = future_feature_table(spark, root, now)
-    coming = table.where(F.col("is_future"))
-    model = PipelineModel.load(model_path)
-    scored = _score(model, coming)
-    return scored.select(
+    coming = future_feature_table(spark, root, now).where(F.col("is_future"))
+    return score(PipelineModel.load(model_path), coming).select(
         "competition_id", "home_team", "away_team", "match_ts", "home_odds", "away_odds",
         "p_home", "p_draw", "p_away", predicted_winner().alias("predicted_winner"),
         now.alias("report_date"), F.to_date("match_ts").alias("start_date"), F.to_date(now).alias("prediction_date"))
 
 
-def write_predictions(predictions: DataFrame, path: str) -> None:
-    """Append to the prediction table partitioned by prediction_date; a re-run on the same
-    day replaces that day's partition."""
-    from fulltime.sinks.writers import replace_partitions
+def score_into_table(spark: SparkSession, root: str, as_of=None, store: str | None = None, model_id: str | None = None,
+                     table: str | None = None, seed: int = 1234) -> str:
+    """Score coming matches into the prediction table, partitioned by prediction date; a re-run
+    on the same day replaces that day. Returns the table's path."""
+    store = store_dir(spark, store)
+    table = table or f"{store}/predictions"
+    model_id = saved_or_new_glm(spark, root, store, model_id, seed)
+    replace_partitions(score_coming(spark, root, f"{store}/models/{model_id}", as_of), table, ["prediction_date"])
+    return table
+
 
-    replace_partitions(predictions, path, ["prediction_date"])
+def predictions_of(spark: SparkSession, table: str, day) -> DataFrame:
+    """The rows of one prediction date; the partition filter leaves other days unread."""
+    return spark.read.parquet(table).where(F.col("prediction_date") == day)
 
 
-def score_coming_matches(spark: SparkSession, root: str, seed: int = 1234, as_of=None) -> DataFrame:
-    """Fit and save the outcome model, score coming fixtures with the reloaded model and
-    write them to the prediction table; returns the scored rows as stored."""
-    store, model_id, _ = fit_glm(spark, root, seed)
-    predictions = score_coming(spark, root, f"{store}/models/{model_id}", as_of)
-    path = f"{store}/predictions"
-    write_predictions(predictions, path)
-    return spark.read.parquet(path).select(*PREDICTION_COLUMNS)
+def score_coming_matches(spark: SparkSession, root: str, seed: int = 1234, as_of=None, store: str | None = None,
+                         model_id: str | None = None, table: str | None = None) -> DataFrame:
+    """Score coming fixtures with a saved model into the prediction table; returns the rows as
+    stored."""
+    table = score_into_table(spark, root, as_of, store, model_id, table, seed)
+    return predictions_of(spark, table, F.to_date(run_time(spark, as_of))).select(*PREDICTION_COLUMNS)
 
 
 def newest_predictions(predictions: DataFrame, n: int = 20) -> DataFrame:
@@ -310,22 +316,17 @@ TOP_PREDICTION_COLUMNS = ["prediction_date", "match_ts", "competition_id", "home
                           "p_home", "p_away", "p_draw", "home_odds", "away_odds", "predicted_winner"]
 
 
-def top_predictions(spark: SparkSession, root: str, n: int = 20, seed: int = 1234, as_of=None) -> DataFrame:
-    """Score coming fixtures into the prediction table, then the quick look at its newest rows."""
-    store, model_id, _ = fit_glm(spark, root, seed)
-    path = f"{store}/predictions"
-    write_predictions(score_coming(spark, root, f"{store}/models/{model_id}", as_of), path)
-    return newest_predictions(spark.read.parquet(path), n)
+def top_predictions(spark: SparkSession, root: str, n: int = 20, seed: int = 1234, as_of=None,
+                    table: str | None = None) -> DataFrame:
+    """The newest rows of a prediction table; without one, coming matches are scored first."""
+    return newest_predictions(spark.read.parquet(table or score_into_table(spark, root, as_of, seed=seed)), n)
 
 
 def prediction_partition_read(spark: SparkSession, root: str, prediction_date: str | None = None,
-                              seed: int = 1234, as_of=None) -> DataFrame:
-    """Predictions of one prediction date, read back from the partitioned table (the
-    partition filter prunes every other day)."""
-    store, model_id, _ = fit_glm(spark, root, seed)
-    path = f"{store}/predictions"
-    write_predictions(score_coming(spark, root, f"{store}/models/{model_id}", as_of), path)
+                              seed: int = 1234, as_of=None, table: str | None = None) -> DataFrame:
+    """Predictions of one prediction date, by default the run time's, read back from a
+    prediction table; without one, coming matches are scored first."""
     day = F.to_date(run_time(spark, as_of)) if prediction_date is None else F.to_date(F.lit(prediction_date))
-    return spark.read.parquet(path).where(F.col("prediction_date") == day).select(
+    return predictions_of(spark, table or score_into_table(spark, root, as_of, seed=seed), day).select(
         "competition_id", "home_team", "away_team", "match_ts", "p_home", "p_draw", "p_away", "predicted_winner",
         "prediction_date")

@@ -1,9 +1,9 @@
 """Keep one row per key: the greatest by an ordering.
 
-Written as a hash aggregate with ``max_by`` over a struct of the whole row, so it runs with
-map-side partial aggregation: a key repeated millions of times (one heavily scraped
-pairing, a replayed load) is reduced in each task before the shuffle, and no group is ever
-sorted or collected in one place.
+Written as an aggregate with ``max_by`` over a struct of the whole row, so a key repeated
+millions of times (one heavily scraped pairing, a replayed load) is reduced in each task before
+the shuffle. Spark keeps structs in sorted aggregates: each task sorts its rows by key, and what
+is left of a key meets in one task as one row per task. Pass only the columns that are needed.
 """
 
 from __future__ import annotations

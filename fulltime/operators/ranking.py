@@ -1,38 +1,11 @@
-"""Global row numbers without a single-partition window.
-
-A window with no partition key sorts the whole input in one task. Here the rows are range
-partitioned by the ordering, numbered within each range, and offset by the row counts of the
-earlier ranges (a table of one row per range), so the numbering runs on all tasks.
-"""
+"""Splits that depend on keys alone."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def global_row_number(df: DataFrame, order: list[str], out: str = "row_no", ranges: int | None = None) -> DataFrame:
-    """Add ``out`` = 1, 2, ... over all rows in ``order`` (ascending, ties broken by the
-    remaining columns of ``order``; pass a unique ordering for a deterministic result)."""
-    spark = df.sparkSession
-    n = ranges or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Within a sorted range, monotonically_increasing_id counts rows in order from
-    # (range id << 33); subtracting that base gives the row's place in its range.
-    ranged = (df.repartitionByRange(n, *order).sortWithinPartitions(*order)
-              .withColumn("__range", F.spark_partition_id())
-              .withColumn("__local", F.monotonically_increasing_id()
-                          - F.shiftleft(F.col("__range").cast("long"), 33) + F.lit(1)))
-    local = ranged
-    sizes = ranged.groupBy("__range").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__range",
-        F.coalesce(F.sum("__size").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)).alias("__offset"))
-    return (local.join(F.broadcast(offsets), "__range")
-            .withColumn(out, (F.col("__offset") + F.col("__local")).cast("long"))
-            .drop("__range", "__local", "__offset"))
-
-
 def hash_fraction(key: Column, seed: int, buckets: int = 1_000_000) -> Column:
     """A uniform value in [0, 1) fixed by ``key`` and ``seed`` only, so a split made from it
     does not depend on row order or partitioning."""

@@ -50,15 +50,17 @@ def labels(home_score: F.Column, away_score: F.Column) -> dict[str, F.Column]:
     }
 
 
-def match_table(team_frame: DataFrame, extra: list[str] | None = None) -> DataFrame:
+def match_table(team_frame: DataFrame, extra: list[str] | None = None,
+                features: list[str] = TEAM_FEATURES) -> DataFrame:
     """Pivot team rows (two per match) back to one row per match.
 
     A single hash aggregate by match picks each side's feature struct, instead of joining the
-    home rows to the away rows. ``extra`` names further match-level columns to carry.
+    home rows to the away rows. ``extra`` names further match-level columns to carry;
+    ``features`` the team columns to pivot, ``rest`` among them.
     """
     extra = extra or []
-    home = F.struct(*[F.col(c) for c in MATCH_FIELDS + TEAM_FEATURES + ["score"] + extra])
-    away = F.struct(*[F.col(c) for c in TEAM_FEATURES + ["score"]])
+    home = F.struct(*[F.col(c) for c in MATCH_FIELDS + features + ["score"] + extra])
+    away = F.struct(*[F.col(c) for c in features + ["score"]])
     wide = team_frame.groupBy("competition_id", "season", "match_id").agg(
         F.max(F.when(F.col("side") == "home", home)).alias("h"),
         F.max(F.when(F.col("side") == "away", away)).alias("a"),
@@ -77,8 +79,8 @@ def match_table(team_frame: DataFrame, extra: list[str] | None = None) -> DataFr
         flags["first_round"].alias("first_round"),
         flags["second_round"].alias("second_round"),
         (F.col("h.rest") - F.col("a.rest")).alias("rest_spread"),
-        *[F.col(f"h.{c}").alias(f"home_{c}") for c in TEAM_FEATURES],
-        *[F.col(f"a.{c}").alias(f"away_{c}") for c in TEAM_FEATURES],
+        *[F.col(f"h.{c}").alias(f"home_{c}") for c in features],
+        *[F.col(f"a.{c}").alias(f"away_{c}") for c in features],
         hs.alias("home_score"), as_.alias("away_score"),
         lab["home_win"].alias("home_win"), lab["winner"].alias("winner"), lab["margin"].alias("margin"),
         *[F.col(f"h.{c}").alias(c) for c in extra],

@@ -26,10 +26,13 @@ SNAPSHOT_COLUMNS = ["scrape_date", "competition_id", "game_date", "home_team", "
                     "draw_odds", "away_odds", "home_score", "away_score", "margin", "ingested_at"]
 
 
-def recent_snapshots(odds: DataFrame, aliases: DataFrame, as_of: F.Column, days: int = ODDS_WINDOW_DAYS) -> DataFrame:
-    """Distinct snapshots scraped in [as_of - days, as_of], names canonical."""
+def recent_snapshots(odds: DataFrame, aliases: DataFrame, as_of: F.Column, days: int = ODDS_WINDOW_DAYS,
+                     repeats: bool = False) -> DataFrame:
+    """Snapshots scraped in [as_of - days, as_of], names canonical; exact repeats count once
+    unless ``repeats``, which saves a shuffle where only the latest row matters."""
     window = (F.col("scrape_date") >= as_of - F.make_dt_interval(F.lit(days))) & (F.col("scrape_date") <= as_of)
-    return canonicalise(odds.where(window).distinct(), aliases, ["home_team", "away_team"])
+    recent = odds.where(window)
+    return canonicalise(recent if repeats else recent.distinct(), aliases, ["home_team", "away_team"])
 
 
 def latest_order() -> list[F.Column]:
@@ -39,8 +42,8 @@ def latest_order() -> list[F.Column]:
 
 
 def latest_from(recent: DataFrame) -> DataFrame:
-    picked = keep_greatest(recent.select(*SNAPSHOT_COLUMNS), PAIRING, latest_order())
-    return picked.select(*PAIRING, "scrape_date", "game_date", "home_odds", "draw_odds", "away_odds")
+    columns = [*PAIRING, "scrape_date", "ingested_at", "game_date", "home_odds", "draw_odds", "away_odds"]
+    return keep_greatest(recent.select(*columns), PAIRING, latest_order()).drop("ingested_at")
 
 
 def mean_from(recent: DataFrame) -> DataFrame:
@@ -96,13 +99,14 @@ def drift_from(recent: DataFrame) -> DataFrame:
                       F.col("__l.scrape_date").alias("latest_scrape_date"), *changes, "n_snapshots")
 
 
-def _recent(spark: SparkSession, root: str, as_of) -> DataFrame:
-    return recent_snapshots(tables.odds_snapshots(spark, root), tables.team_aliases(spark, root), run_time(spark, as_of))
+def _recent(spark: SparkSession, root: str, as_of, repeats: bool = False) -> DataFrame:
+    return recent_snapshots(tables.odds_snapshots(spark, root), tables.team_aliases(spark, root),
+                            run_time(spark, as_of), repeats=repeats)
 
 
 def latest_odds(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
     """Most recent snapshot per pairing among those scraped in the last 14 days."""
-    return latest_from(_recent(spark, root, as_of))
+    return latest_from(_recent(spark, root, as_of, repeats=True))
 
 
 def mean_odds(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
@@ -123,12 +127,14 @@ def coming_fixtures(fixtures: DataFrame, aliases: DataFrame, as_of: F.Column) ->
     return latest.where(F.col("fixture_date") >= as_of)
 
 
-def odds_fixture_report(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
-    """Coming fixtures with their latest and mean recent odds, stamped with the run time."""
+def odds_fixture_report(spark: SparkSession, root: str, as_of: datetime | str | None = None,
+                        odds: DataFrame | None = None) -> DataFrame:
+    """Coming fixtures with their latest and mean recent odds, stamped with the run time.
+    ``odds`` is a stored odds table; without one the landed snapshots are read."""
     now = run_time(spark, as_of)
     aliases = tables.team_aliases(spark, root)
     coming = coming_fixtures(tables.fixtures(spark, root), aliases, now).select(*PAIRING, "fixture_id", "fixture_date")
-    recent = latest_and_mean(recent_snapshots(tables.odds_snapshots(spark, root), aliases, now))
+    recent = latest_and_mean(recent_snapshots(odds if odds is not None else tables.odds_snapshots(spark, root), aliases, now))
     joined = coming.join(recent, PAIRING, "inner")
     return joined.select(
         *PAIRING, "fixture_id", "fixture_date", "scrape_date", "game_date", "home_odds", "draw_odds", "away_odds",
@@ -168,7 +174,7 @@ def future_and_history(clean: DataFrame, fixtures: DataFrame, odds: DataFrame, a
     history = regular_season(clean).where(F.col("match_ts") < now).select(
         *[c for c in UNION_COLUMNS if c != "is_future"], F.lit(False).alias("is_future"), "match_date")
     coming = coming_fixtures(fixtures, aliases, now)
-    latest = latest_from(recent_snapshots(odds, aliases, now)).select(*PAIRING, "home_odds", "away_odds")
+    latest = latest_from(recent_snapshots(odds, aliases, now, repeats=True)).select(*PAIRING, "home_odds", "away_odds")
     future = coming.join(latest, PAIRING, "left").select(
         F.col("fixture_id").alias("match_id"),
         "competition_id",

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.operators.stats import binary_auc, density_histogram, normal_ci
-from fulltime.plans.features import build_match_features
+from fulltime.plans.features import build_match_features, match_table
 from fulltime.plans.matches import ingest_match_results, regular_season, team_games
+from fulltime.plans.season import season_frame
 
 
 def _played_team_games(spark: SparkSession, root: str) -> DataFrame:
@@ -38,6 +39,15 @@ def _features(spark: SparkSession, root: str, features: DataFrame | None) -> Dat
     return features if features is not None else build_match_features(spark, root)
 
 
+def _season_features(spark: SparkSession, root: str, features: DataFrame | None) -> DataFrame:
+    """The wide match table given, else one of rest days and per-game rates alone, which needs
+    no league table."""
+    if features is not None:
+        return features
+    return match_table(season_frame(spark, root), features=[
+        "rest", "total_for_per_game", "total_against_per_game"])
+
+
 def _played_regular(spark: SparkSession, root: str) -> DataFrame:
     return regular_season(ingest_match_results(spark, root)).where(F.col("played"))
 
@@ -68,21 +78,23 @@ def margin_crosstab_positions(spark: SparkSession, root: str, table_size: int =
 
 
 def margin_crosstab_teams(spark: SparkSession, root: str) -> DataFrame:
-    """Per competition, one row per home team and one column per away team of mean margin.
-
-    The columns are the away team names (clubs, not matches: a small set), found and sorted
-    by Spark's pivot, which refuses more than ``spark.sql.pivotMaxValues`` of them; gaps are
-    0.0.
-    """
+    """Per competition, one row per home team with the mean margin against every club that
+    played away there, as a map from club to margin."""
     return team_crosstab(margin_by_pair(spark, root))
 
 
 def team_crosstab(pairs: DataFrame) -> DataFrame:
-    """Pivot (competition_id, home_team, away_team, mean_margin) rows to one column per away
-    team, gaps 0.0. The fill takes no column list: club names such as "St. George" hold
-    dots, which a column list would read as field paths."""
-    wide = pairs.groupBy("competition_id", "home_team").pivot("away_team").agg(F.first("mean_margin"))
-    return wide.na.fill(0.0)
+    """(competition_id, home_team, away_team, mean_margin) rows as ``margins``, one map per home
+    team from each away team of the competition to the margin, 0.0 where the two never met.
+
+    A map keeps the number of columns fixed however many competitions there are.
+    """
+    entry = F.struct("away_team", "mean_margin")
+    rows = pairs.groupBy("competition_id", "home_team").agg(F.map_from_entries(F.collect_list(entry)).alias("met"))
+    clubs = pairs.groupBy("competition_id").agg(F.sort_array(F.collect_set("away_team")).alias("clubs"))
+    margins = F.transform("clubs", lambda club: F.coalesce(F.try_element_at("met", club), F.lit(0.0)))
+    return rows.join(clubs, "competition_id").select(
+        "competition_id", "home_team", F.map_from_arrays("clubs", margins).alias("margins"))
 
 
 def score_histogram(spark: SparkSession, root: str) -> DataFrame:
@@ -97,7 +109,7 @@ def score_histogram(spark: SparkSession, root: str) -> DataFrame:
 
 def rest_spread_win_ci(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Home-win share by rest difference (-10..10) with a 95% normal interval."""
-    feats = _features(spark, root, features)
+    feats = _season_features(spark, root, features)
     rows = feats.where(F.col("home_win").isNotNull() & F.col("rest_spread").between(-10, 10))
     agg = rows.groupBy("rest_spread").agg(
         F.count(F.lit(1)).alias("n"), F.avg("home_win").alias("mean_home_win"), F.stddev_samp("home_win").alias("sd"))
@@ -115,7 +127,7 @@ REGRESSION_PAIRS = [
 
 def score_regression(spark: SparkSession, root: str, features: DataFrame | None = None) -> DataFrame:
     """Least-squares line, r2 and correlation for four (x, y) pairs in one pass."""
-    feats = _features(spark, root, features).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
+    feats = _season_features(spark, root, features).where(F.col("home_score").isNotNull() & F.col("away_score").isNotNull())
     aggs = []
     for i, (x, y) in enumerate(REGRESSION_PAIRS):
         xc, yc = F.col(x), F.col(y)
@@ -137,10 +149,10 @@ def score_regression(spark: SparkSession, root: str, features: DataFrame | None
     return one.select(F.inline(rows))
 
 
-def top_recent_matches(spark: SparkSession, root: str, n: int = 20, features: DataFrame | None = None) -> DataFrame:
-    """The ``n`` most recent matches of the feature table, ranked 1 = most recent."""
+def top_recent_matches(spark: SparkSession, root: str, n: int = 20) -> DataFrame:
+    """The ``n`` most recent regular-season matches, ranked 1 = most recent."""
     cols = ["match_id", "match_ts", "home_team", "away_team", "home_odds", "away_odds", "home_score", "away_score"]
-    top = _features(spark, root, features).select(*cols).orderBy(
+    top = regular_season(ingest_match_results(spark, root)).select(*cols).orderBy(
         F.col("match_ts").desc(), F.col("match_id").desc()).limit(n)
     rank = F.row_number().over(Window.orderBy(F.col("match_ts").desc(), F.col("match_id").desc()))
     return top.select(rank.cast("int").alias("rank"), *cols)

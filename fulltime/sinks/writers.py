@@ -1,28 +1,35 @@
-"""Table writers: append, idempotent append, partition replacement and keyed upsert.
+"""Table writers that make repeated runs harmless.
 
-Tables are parquet datasets at a path. Re-runs must not add copies, so every writer either
-replaces whole partitions (dynamic partition overwrite) or inserts only rows whose key is
-not stored yet. When a result is computed from the table it replaces, the lineage is cut
-with a reliable checkpoint in the shared checkpoint folder before the overwrite.
+Tables are parquet datasets at a path. A writer replaces whole partitions, appends only rows
+that are not stored yet, or writes new versions of partitions. Merges read only the partitions
+that a batch touches: the batch's own partition values go into the read as plain filters.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fulltime.operators.latest import keep_greatest
-from fulltime.session import shared_dir
+from fulltime.session import stored
+
+VERSION = "table_version"
 
 
 def read_if_exists(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The table at ``path``, or None if there is nothing at that path."""
     try:
         reader = spark.read
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -43,65 +50,76 @@ def replace_partitions(df: DataFrame, path: str, partition_by: list[str]) -> Non
      .option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by).parquet(path))
 
 
-def append_new_keys(spark: SparkSession, df: DataFrame, path: str, keys: list[str],
-                    partition_by: list[str] | None = None) -> DataFrame:
-    """Append the rows of ``df`` whose ``keys`` are not in the table yet; returns them.
+def in_partitions_of(batch: DataFrame, columns: list[str]) -> Column:
+    """Condition on a table's partition columns that holds for every partition ``batch`` has
+    rows in. The values are literals, so other partitions are not even listed for reading; a
+    batch brings its partition values to the driver, not its rows."""
+    values = [tuple(r) for r in batch.select(*columns).distinct().collect()]
+    conditions = []
+    for i, column in enumerate(columns):
+        own = {v[i] for v in values}
+        known = F.col(column).isin([v for v in own if v is not None])
+        conditions.append(known | F.col(column).isNull() if None in own else known)
+    return reduce(Column.__and__, conditions)
 
-    The new rows are checkpointed first, so the anti join against the table is evaluated
-    once, before anything is written to it.
-    """
-    existing = read_if_exists(spark, path)
-    new = df.dropDuplicates(keys)
-    if existing is not None:
-        new = new.join(existing.select(*keys), keys, "left_anti")
-    shared_dir(spark)
-    new = new.checkpoint(eager=True)
-    append(new, path, partition_by)
-    return new
 
+def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
+    return reduce(Column.__and__, [left[c].eqNullSafe(right[c]) for c in columns])
 
-def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[Column],
-                  partition_by: list[str]) -> DataFrame:
-    """Merge ``batch`` into the table at ``path``: per key the greatest row by ``order`` wins.
 
-    Only the partitions the batch touches are read and rewritten, so the cost follows the
-    batch, not the table. Returns the distinct partition values that changed.
+def rows_not_in(rows: DataFrame, table: DataFrame | None) -> DataFrame:
+    """The rows that ``table`` does not hold, compared on every column, nulls equal to nulls."""
+    return rows if table is None else rows.join(table, _null_safe_match(rows, table, rows.columns), "left_anti")
+
+
+def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
+    """Append the distinct rows of ``df`` that the table at ``path`` does not hold yet.
+
+    An exact repeat is stored once whenever it arrives; writing the same input again adds
+    nothing, which makes a retried micro-batch harmless.
     """
-    shared_dir(spark)
-    touched = batch.select(*partition_by).distinct().checkpoint(eager=True)
-    existing = read_if_exists(spark, path, batch.schema)
-    candidates = batch
+    existing = read_if_exists(spark, path, df.schema)
     if existing is not None:
-        current = existing.join(F.broadcast(touched), partition_by, "left_semi")
-        candidates = current.unionByName(batch)
-    merged = keep_greatest(candidates, keys, order).checkpoint(eager=True)
-    replace_partitions(merged, path, partition_by)
-    return touched
+        existing = existing.where(in_partitions_of(df, partition_by))
+    new = stored(rows_not_in(df.distinct(), existing), "new-rows")
+    if not new.isEmpty():
+        append(new, path, partition_by)
 
 
-def _null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]) -> Column:
-    cond = None
-    for c in columns:
-        eq = left[c].eqNullSafe(right[c])
-        cond = eq if cond is None else cond & eq
-    return cond
+def write_version(df: DataFrame, path: str, partition_by: list[str], version: int) -> None:
+    """Write the partitions of ``df`` as a new version beside the old ones, which stay whole.
 
+    Writing a version again replaces it. Old versions are left to the store's own clean-up."""
+    replace_partitions(df.withColumn(VERSION, F.lit(version).cast("long")), path, [*partition_by, VERSION])
+
+
+def read_current(spark: SparkSession, path: str, schema, partition_by: list[str], only: Column | None = None,
+                 before: int | None = None) -> DataFrame | None:
+    """The latest version of every partition, or the latest below ``before``; None without a
+    table. ``only`` limits the partitions read."""
+    table = read_if_exists(spark, path, StructType([*schema.fields, StructField(VERSION, LongType())]))
+    if table is None:
+        return None
+    if only is not None:
+        table = table.where(only)
+    if before is not None:
+        table = table.where(F.col(VERSION) < before)
+    latest = table.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+    return table.join(latest, _null_safe_match(table, latest, [*partition_by, VERSION]), "left_semi").drop(VERSION)
 
-def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Append the distinct rows of ``df`` that the table at ``path`` does not hold yet.
 
-    A row is compared on every column, nulls equal to nulls, so an exact repeat is stored
-    once whenever it arrives. Only the partitions ``df`` touches are read for the comparison;
-    re-running the same input adds nothing, which makes a retried micro-batch harmless.
-    Returns the appended rows (checkpointed, so they are computed once).
+def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[str], order: list[Column],
+                  partition_by: list[str], version: int) -> DataFrame:
+    """Merge ``batch`` into the table at ``path``: per key the greatest row by ``order`` wins.
+
+    Partitions that change are written as ``version``; their values are returned. The merge
+    starts from the versions before it, so a merge that was stopped half way can simply run
+    again.
     """
-    shared_dir(spark)
-    new = df.distinct()
-    existing = read_if_exists(spark, path, df.schema)
-    if existing is not None:
-        touched = new.select(*partition_by).distinct()
-        current = existing.join(F.broadcast(touched), _null_safe_match(existing, touched, partition_by), "left_semi")
-        new = new.join(current, _null_safe_match(new, current, df.columns), "left_anti")
-    new = new.checkpoint(eager=True)
-    append(new, path, partition_by)
-    return new
+    current = read_current(spark, path, batch.schema, partition_by, in_partitions_of(batch, partition_by), version)
+    merged = batch if current is None else current.unionByName(batch)
+    merged = stored(keep_greatest(merged, keys, order), "merged-rows")
+    changed = stored(rows_not_in(merged, current).select(*partition_by).distinct(), "changed-partitions")
+    write_version(merged.join(changed, _null_safe_match(merged, changed, partition_by), "left_semi"), path,
+                  partition_by, version)
+    return changed

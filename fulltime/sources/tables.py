@@ -46,21 +46,13 @@ def competitions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of table ``name`` landed as files directly under ``root``.
+    """Streaming read of table ``name`` landed under ``root``, as single files whose names start
+    with the table's or as dataset folders with such names.
 
-    The file source watches ``root`` and takes the files of this table only, so one landing
-    folder can serve several tables; each file is read once, tracked in the query's
+    One landing folder can serve several tables; each file is read once, tracked in the query's
     checkpoint.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(root)
-
-
-def stream_folder(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of a landing folder that holds only files of table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{root.rstrip('/')}/{name}*.parquet")

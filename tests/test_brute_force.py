@@ -41,15 +41,13 @@ def test_running_record(spark, team_games):
             assert [pd.Timestamp(d) for d in row["record_dates"]] == dates
 
 
-def test_margin_crosstab_teams_is_the_pivot_of_pair_means(spark):
-    pairs = spark_pandas(summary.margin_by_pair(spark, ROOT))
-    want = pairs.pivot_table(index=["competition_id", "home_team"], columns="away_team", values="mean_margin",
-                             aggfunc="first").fillna(0.0)
-    got = spark_pandas(summary.margin_crosstab_teams(spark, ROOT)).set_index(["competition_id", "home_team"])
-    got = got[sorted(c for c in got.columns)]
-    want = want.reindex(columns=sorted(got.columns), fill_value=0.0)
-    assert sorted(got.index) == sorted(want.index)
-    np.testing.assert_allclose(got.loc[want.index].to_numpy(dtype=float), want.to_numpy(dtype=float), atol=1e-9)
+def test_margin_crosstab_teams_holds_the_pair_means(spark):
+    pairs = {(r.competition_id, r.home_team, r.away_team): r.mean_margin for r in summary.margin_by_pair(spark, ROOT).collect()}
+    clubs = {c: {a for k, _, a in pairs if k == c} for c, _, _ in pairs}
+    got = {(r.competition_id, r.home_team): r.margins for r in summary.margin_crosstab_teams(spark, ROOT).collect()}
+    assert set(got) == {(c, h) for c, h, _ in pairs}
+    for (competition, home), margins in got.items():
+        assert margins == pytest.approx({a: pairs.get((competition, home, a), 0.0) for a in clubs[competition]})
 
 
 def test_margin_crosstab_positions_fills_gaps_with_zero(spark):
@@ -136,11 +134,9 @@ def test_team_crosstab_keeps_names_with_dots_and_spaces(spark):
     pairs = spark.createDataFrame(
         [(1, "St. George", "Manly", 4.0), (1, "Manly", "St. George", -2.5), (2, "Wests", "St. George", 1.0)],
         "competition_id long, home_team string, away_team string, mean_margin double")
-    got = spark_pandas(summary.team_crosstab(pairs)).set_index(["competition_id", "home_team"]).sort_index()
-    assert list(got.columns) == ["Manly", "St. George"]
-    assert got.loc[(1, "St. George")].tolist() == [4.0, 0.0]
-    assert got.loc[(1, "Manly")].tolist() == [0.0, -2.5]
-    assert got.loc[(2, "Wests")].tolist() == [0.0, 1.0]
+    got = {(r.competition_id, r.home_team): r.margins for r in summary.team_crosstab(pairs).collect()}
+    assert got == {(1, "St. George"): {"Manly": 4.0, "St. George": 0.0}, (1, "Manly"): {"Manly": 0.0, "St. George": -2.5},
+                   (2, "Wests"): {"St. George": 1.0}}
 
 
 def test_summaries_over_a_stored_feature_table_equal_the_built_one(spark, scratch):

@@ -4,14 +4,19 @@ the predicted winner is the most probable class."""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from fulltime.ml.datasets import with_class_weights
-from tests.compare import spark_pandas
+from fulltime.ml import datasets, training
+from fulltime.ml.datasets import class_weight, class_weight_table
 from fulltime.ml.models import TreeParams, boosted_pipeline, class_probabilities, glm_pipeline, predicted_winner
+from fulltime.session import stored
+from tests.compare import spark_pandas
+from tests.conftest import SNAPSHOT_TIME, data_dir
 
 CLASSES = ["home", "away", "draw"]
 
@@ -22,10 +27,10 @@ def rows(spark):
     n = 900
     x1 = rng.normal(size=n)
     x2 = rng.normal(size=n)
-    venue = rng.choice(["north", "south"], size=n)
-    score = np.stack([2 * x1 + (venue == "north"), -2 * x1 + x2, 1.5 * np.abs(x2) - 1.0], axis=1)
+    day_of_week = rng.choice(["Sat", "Sun"], size=n)
+    score = np.stack([2 * x1 + (day_of_week == "Sat"), -2 * x1 + x2, 1.5 * np.abs(x2) - 1.0], axis=1)
     label = (score + rng.gumbel(scale=0.3, size=score.shape)).argmax(axis=1)
-    pdf = pd.DataFrame({"x1": x1, "x2": x2, "venue": venue, "label": label.astype(float),
+    pdf = pd.DataFrame({"x1": x1, "x2": x2, "day_of_week": day_of_week, "label": label.astype(float),
                         "winner": [CLASSES[i] for i in label],
                         "split": np.where(np.arange(n) < 600, "train", "test")})
     pdf.loc[::37, "x2"] = np.nan  # some predictors missing
@@ -44,15 +49,16 @@ def held_out_accuracy(model, rows):
 
 
 def test_multinomial_logistic_model_generalises(rows):
-    train = with_class_weights(rows.where(F.col("split") == "train"))
-    model = glm_pipeline(["x1", "x2"], ["venue"]).fit(train)
+    train = rows.where(F.col("split") == "train")
+    weights = {r.winner: r.weight for r in class_weight_table(train).collect()}
+    model = glm_pipeline(["x1", "x2"], ["day_of_week"], weights).fit(train.withColumn("weight", class_weight(weights)))
     assert held_out_accuracy(model, rows) > 0.75
 
 
 def test_boosted_trees_generalise(rows):
     params = TreeParams(max_depth=3, trees=20, min_rows=8, sample_rate=1.0, learn_rate=0.2, col_sample_rate=1.0,
                         min_split_gain=0.0)
-    model = boosted_pipeline(["x1", "x2"], ["venue"], params, seed=5).fit(rows.where(F.col("split") == "train"))
+    model = boosted_pipeline(["x1", "x2"], ["day_of_week"], params, seed=5).fit(rows.where(F.col("split") == "train"))
     assert held_out_accuracy(model, rows) > 0.7
 
 
@@ -76,3 +82,80 @@ def test_newest_predictions_is_a_sorted_head(spark):
     assert got["rank"].tolist() == list(range(1, 8))
     assert got["home_team"].tolist() == want["home_team"].tolist()
     assert got["prediction_date"].astype(str).tolist() == want["prediction_date"].astype(str).tolist()
+
+
+@pytest.mark.parametrize(("n", "train"), [(0, 0), (1, 1), (2, 2), (8, 7), (300_000, 225_001)])
+def test_chronological_split_is_exact(spark, n, train):
+    time = F.expr("timestamp_ntz'2010-01-01' + make_dt_interval(cast(id * 7919 % 5000 AS int), cast(id % 24 AS int))")
+    rows = stored(spark.range(0, n, 1, 40).select(F.col("id").alias("match_id"), time.alias("match_ts")), "split-test")
+    place = F.struct("match_ts", "match_id")
+    parts = {r.split: r for r in datasets.chronological_split(rows).groupBy("split").agg(
+        F.count("*").alias("n"), F.min(place).alias("first"), F.max(place).alias("last")).collect()}
+    assert sum(r.n for r in parts.values()) == n and (parts["train"].n if n else 0) == train
+    assert "test" not in parts or tuple(parts["train"].last) < tuple(parts["test"].first)
+
+
+def test_categories_are_the_weekday_and_fifteen_seeded_predictors():
+    chosen = datasets.categorical_predictors(7)
+    assert chosen == datasets.categorical_predictors(7) != datasets.categorical_predictors(8)
+    assert len(set(chosen)) == 16 and set(chosen) <= {"day_of_week", *datasets.numeric_predictors()}
+    assert "season" in datasets.numeric_predictors()
+
+
+@pytest.fixture(scope="module")
+def matches(spark):
+    return datasets.training_rows(spark, data_dir("sf0.01"))
+
+
+def values(metrics) -> dict:
+    return {(r.split, r.metric): r.value for r in metrics.collect()}
+
+
+def test_linear_model_beats_the_class_shares_and_its_coefficients_give_its_probabilities(spark, matches, scratch):
+    model_id = training.fit_glm(matches, scratch)
+    model = training.PipelineModel.load(f"{scratch}/models/{model_id}")
+    scored = training.score(model, matches)
+    bar = values(training.split_metrics(training.class_shares(matches.where("split = 'train'"), matches)))
+    assert values(training.split_metrics(scored))["test", "logloss"] < bar["test", "logloss"]
+
+    table = spark.read.parquet(f"{scratch}/coefficients/{model_id}").collect()
+    terms = [t for t in dict.fromkeys(r.term for r in table) if t != "intercept"]
+    by_class = {c: {r.term: r.coefficient for r in table if r["class"] == c} for c in CLASSES}
+    names = [training.clean_term(n) for n in training.feature_names(scored)]
+    assert sorted(names) == sorted(terms)
+    for r in scored.select("features", "p_home", "p_away", "p_draw").limit(200).collect():
+        sums = [by_class[c]["intercept"] + sum(by_class[c][t] * x for t, x in zip(names, r.features.toArray())) for c in CLASSES]
+        total = sum(math.exp(s - max(sums)) for s in sums)
+        assert [math.exp(s - max(sums)) / total for s in sums] == pytest.approx([r.p_home, r.p_away, r.p_draw], abs=1e-6)
+
+
+def test_a_sweep_resumes_after_a_stop_and_its_models_beat_the_class_shares(spark, matches, scratch, monkeypatch):
+    monkeypatch.setattr(training, "training_rows", lambda *args, **kwargs: matches)
+    log_run = training._log_run
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(training, "_log_run", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        training.training_seed_sweep(spark, "", 1, 1, scratch)
+    monkeypatch.setattr(training, "_log_run", log_run)
+    got = training.training_seed_sweep(spark, "", 1, 1, scratch)
+    found = values(got)
+    assert got.count() == 6 and found == values(training.training_seed_sweep(spark, "", 1, 1, scratch))
+    assert spark.read.parquet(f"{scratch}/runs").count() == 1
+    bar = values(training.split_metrics(training.class_shares(matches.where("split = 'train'"), matches)))
+    assert found["test", "mse"] < bar["test", "mse"]
+
+
+def test_a_saved_model_scores_into_one_partition_a_day(spark, matches, scratch):
+    root, table = data_dir("sf0.001"), f"{scratch}/predictions"
+    model_id = training.fit_glm(matches, scratch)
+    scored = [training.score_coming_matches(spark, root, as_of=day, store=scratch, model_id=model_id, table=table).count()
+              for day in (SNAPSHOT_TIME, SNAPSHOT_TIME, "2026-07-16 00:00:00")]
+    assert scored[0] == scored[1] and spark.read.parquet(table).count() == scored[0] + scored[2]
+    for day, n in (("2026-07-15", scored[0]), ("2026-07-16", scored[2]), ("2026-07-17", 0)):
+        assert training.prediction_partition_read(spark, root, day, table=table).count() == n
+    measured = training.model_metrics(spark, root, store=scratch, model_id=model_id, features=matches.drop("split", "label"))
+    assert measured.count() == 10
+    assert spark.read.parquet(f"{scratch}/metrics").select("run_id").distinct().count() == 1

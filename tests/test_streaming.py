@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fulltime.functions.names import canonicalise
 from fulltime.plans import matches, odds
-from fulltime.sinks.writers import read_if_exists
+from fulltime.sinks.writers import in_partitions_of, read_if_exists
 from fulltime.sources import tables
 from fulltime.streaming import odds as stream_odds
 from fulltime.streaming import results as stream_results
@@ -68,8 +68,10 @@ def test_results_batch_merged_twice_changes_nothing(spark, scratch):
     batch = tables.match_results(spark, ROOT)
     merge(batch, 0)
     merge(batch, 0)
-    schema = stream_results.clean_schema(spark)
-    got = spark.read.schema(schema).parquet(path)
+    merge(batch, 1)
+    changed = spark.read.parquet(os.path.join(scratch, "changed"))
+    assert changed.where("batch_id = 1").isEmpty() and not changed.where("batch_id = 0").isEmpty()
+    got = stream_results.read_clean_matches(spark, path)
     same_rows(got, matches.ingest_match_results(spark, ROOT), matches.CLEAN_COLUMNS)
 
 
@@ -108,3 +110,54 @@ def test_latest_odds_stream_equals_batch(spark, scratch, pieces):
     expected = odds.latest_odds(spark, ROOT, SNAPSHOT_TIME).join(odds.mean_odds(spark, ROOT, SNAPSHOT_TIME),
                                                                  odds.PAIRING)
     same_rows(got, expected, stream_odds.LATEST_COLUMNS)
+
+
+def test_tables_stored_as_folders_stream_like_single_files(spark, scratch):
+    folder = landing(scratch)
+    for table in ("match_results", "odds_snapshots"):
+        tables.read_table(spark, ROOT, table).repartition(3).write.parquet(f"{folder}/{table}.parquet")
+    same_rows(stream_results.stream_results_upsert(spark, folder), matches.ingest_match_results(spark, ROOT),
+              matches.CLEAN_COLUMNS)
+    same_rows(stream_odds.stream_odds_ingest(spark, folder), brute_force_odds_table(spark), odds.SNAPSHOT_COLUMNS)
+    same_rows(stream_odds.stream_latest_odds(spark, folder, as_of=SNAPSHOT_TIME), latest_with_means(spark, SNAPSHOT_TIME),
+              stream_odds.LATEST_COLUMNS)
+
+
+def latest_with_means(spark, as_of):
+    return odds.latest_odds(spark, ROOT, as_of).join(odds.mean_odds(spark, ROOT, as_of), odds.PAIRING)
+
+
+@pytest.mark.parametrize("stopped_at", ["append_distinct_rows", "write_version"])
+def test_latest_odds_survive_a_stop_at_any_write(spark, scratch, monkeypatch, stopped_at):
+    folder, work = landing(scratch), os.path.join(scratch, "work")
+    land(folder, "odds_snapshots", [0, 1], [("scrape_date", "ascending")], pieces=2)
+    write = getattr(stream_odds, stopped_at)
+
+    def write_and_stop(*args):
+        write(*args)
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(stream_odds, stopped_at, write_and_stop)
+    with pytest.raises(Exception, match="foreach batch"):
+        stream_odds.stream_latest_odds(spark, folder, as_of=SNAPSHOT_TIME, work=work, max_files_per_trigger=1)
+    monkeypatch.undo()
+    got = stream_odds.stream_latest_odds(spark, folder, as_of=SNAPSHOT_TIME, work=work, max_files_per_trigger=1)
+    same_rows(got, latest_with_means(spark, SNAPSHOT_TIME), stream_odds.LATEST_COLUMNS)
+
+
+def test_latest_odds_follow_a_later_run_time(spark, scratch):
+    folder, work = landing(scratch), os.path.join(scratch, "work")
+    land(folder, "odds_snapshots", [0], [("scrape_date", "ascending")], pieces=1)
+    for as_of in ("2026-07-05 00:00:00", SNAPSHOT_TIME):
+        got = stream_odds.stream_latest_odds(spark, folder, as_of=as_of, work=work)
+        same_rows(got, latest_with_means(spark, as_of), stream_odds.LATEST_COLUMNS)
+
+
+def test_merges_read_only_the_partitions_of_the_batch(spark, scratch):
+    path = os.path.join(scratch, "parts")
+    spark.range(100).selectExpr("id", "id % 10 AS part").write.partitionBy("part").parquet(path)
+    batch = spark.createDataFrame([(1, 3), (2, None)], "id long, part long")
+    read = spark.read.parquet(path).where(in_partitions_of(batch, ["part"]))
+    assert {r.part for r in read.collect()} == {3} and len(read.inputFiles()) >= 1
+    plan = read._jdf.queryExecution().executedPlan().toString()
+    assert "part#" in plan.split("PartitionFilters: [")[1].split("]")[0] and "3" in plan.split("PartitionFilters: [")[1]
