@@ -19,6 +19,9 @@ TEAM_FEATURES = [
     "previous_result", "previous_opp_ranking_quantile", "previous_result_ranking",
 ]
 
+# Where fixture ids start inside a plan that also holds match ids.
+FIXTURE_IDS = 1 << 62
+
 MATCH_FIELDS = ["match_ts", "day_of_week", "night_game", "extra_time", "match_no"]
 
 FEATURE_COLUMNS = (
@@ -95,18 +98,18 @@ def build_match_features(spark: SparkSession, root: str) -> DataFrame:
 def future_feature_table(spark: SparkSession, root: str, now: F.Column) -> DataFrame:
     """The wide table over history before ``now`` plus coming fixtures (``is_future``), so a
     coming match sees every earlier result. Fixture ids and match ids are separate number
-    ranges, so coming rows are keyed by the negated fixture id inside the plan and given
-    their fixture id back at the end."""
+    ranges, so inside the plan fixture ids are moved above all match ids, which keeps their
+    order among fixtures that kick off together."""
     from fulltime.plans.odds import future_and_history
     from fulltime.sources import tables
 
     aliases = tables.team_aliases(spark, root)
     both = future_and_history(ingest_match_results(spark, root), tables.fixtures(spark, root),
                               tables.odds_snapshots(spark, root), aliases, now)
-    keyed = both.withColumn("match_id", F.when(F.col("is_future"), -F.col("match_id") - 1).otherwise(F.col("match_id")))
+    keyed = both.withColumn("match_id", F.col("match_id") + F.when(F.col("is_future"), FIXTURE_IDS).otherwise(0))
     keyed = keyed.withColumn("is_play_off", F.lit(False))
     table = match_table(team_feature_frame(keyed), extra=["is_future"])
-    return table.withColumn("match_id", F.when(F.col("is_future"), -F.col("match_id") - 1).otherwise(F.col("match_id")))
+    return table.withColumn("match_id", F.col("match_id") - F.when(F.col("is_future"), FIXTURE_IDS).otherwise(0))
 
 
 def write_match_features(features: DataFrame, path: str) -> None:
