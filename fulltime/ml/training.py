@@ -330,3 +330,27 @@ def prediction_partition_read(spark: SparkSession, root: str, prediction_date: s
     return predictions_of(spark, table or score_into_table(spark, root, as_of, seed=seed), day).select(
         "competition_id", "home_team", "away_team", "match_ts", "p_home", "p_draw", "p_away", "predicted_winner",
         "prediction_date")
+
+
+def compare_scoring_runs(spark: SparkSession, root: str, first_as_of: str = "2026-07-08 00:00:00",
+                         as_of: str = "2026-07-15 00:00:00", store: str | None = None, model_id: str | None = None,
+                         table: str | None = None) -> DataFrame:
+    """Score coming matches at two times with one saved model into one prediction table, and
+    show how each pairing's odds and chances moved. A model is fitted beforehand only if none
+    is given."""
+    store = store_dir(spark, store)
+    model_id = saved_or_new_glm(spark, root, store, model_id)
+    pairing = ["competition_id", "home_team", "away_team"]
+    values = ["home_odds", "away_odds", "p_home", "p_draw", "p_away"]
+    runs = {}
+    for name, time in (("first", first_as_of), ("latest", as_of)):
+        path = score_into_table(spark, root, time, store, model_id, table)
+        runs[name] = (path, F.to_date(F.lit(time)))
+    first, latest = [predictions_of(spark, path, day).select(
+        *pairing, F.col("match_ts").alias(f"{name}_ts"), *[F.col(c).alias(f"{name}_{c}") for c in values])
+        for name, (path, day) in runs.items()]
+    changes = [(F.col(f"latest_p_{c}") - F.col(f"first_p_{c}")).alias(f"change_{c}") for c in ("home", "draw", "away")]
+    return first.join(latest, pairing, "full").select(
+        *pairing, F.coalesce("latest_ts", "first_ts").alias("match_ts"), "first_home_odds", "first_away_odds",
+        "latest_home_odds", "latest_away_odds", *[f"first_{c}" for c in values[2:]], *[f"latest_{c}" for c in values[2:]],
+        *changes)

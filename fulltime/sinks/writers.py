@@ -93,11 +93,16 @@ def write_version(df: DataFrame, path: str, partition_by: list[str], version: in
     replace_partitions(df.withColumn(VERSION, F.lit(version).cast("long")), path, [*partition_by, VERSION])
 
 
+def table_schema(rows: StructType) -> StructType:
+    """Schema of a versioned table whose rows have the schema ``rows``."""
+    return StructType([*rows.fields, StructField(VERSION, LongType())])
+
+
 def read_current(spark: SparkSession, path: str, schema, partition_by: list[str], only: Column | None = None,
                  before: int | None = None) -> DataFrame | None:
     """The latest version of every partition, or the latest below ``before``; None without a
     table. ``only`` limits the partitions read."""
-    table = read_if_exists(spark, path, StructType([*schema.fields, StructField(VERSION, LongType())]))
+    table = read_if_exists(spark, path, table_schema(schema))
     if table is None:
         return None
     if only is not None:
