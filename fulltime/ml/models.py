@@ -112,6 +112,14 @@ def glm_pipeline(numeric: list[str], categorical: list[str], weights: dict[str,
                             Normalizer(p=1.0, inputCol="unweighted", outputCol="class_probability")])
 
 
+def penalised_pipeline(numeric: list[str], penalty: float = 0.02) -> Pipeline:
+    """Multinomial logistic model over numbers with a ridge penalty, which keeps it steady on few
+    matches and lets a few iterations do."""
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", regParam=penalty,
+                            standardization=True, maxIter=15, probabilityCol="class_probability")
+    return Pipeline(stages=[*_encoder(numeric, [], linear=True), lr])
+
+
 def class_probabilities(model: PipelineModel, scored: DataFrame) -> DataFrame:
     """Add p_home, p_away, p_draw (summing to 1) to rows scored by ``model``.
 
@@ -129,7 +137,7 @@ def class_probabilities(model: PipelineModel, scored: DataFrame) -> DataFrame:
         probs = [s / total for s in sig]
     else:
         prob = vector_to_array(F.col("class_probability"))
-        probs = [F.coalesce(prob.getItem(i), F.lit(0.0)) for i in range(k)]
+        probs = [F.coalesce(F.get(prob, i), F.lit(0.0)) for i in range(k)]
     return scored.withColumns({"p_home": probs[0], "p_away": probs[1], "p_draw": probs[2]})
 
 

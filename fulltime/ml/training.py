@@ -72,12 +72,12 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return class_probabilities(model, model.transform(rows))
 
 
-def _log_metrics(metrics: DataFrame, store: str, run_id: str, model_id: str, rank: int = 1) -> None:
+def log_metrics(metrics: DataFrame, store: str, run_id: str, model_id: str, rank: int = 1) -> None:
     append(metrics.select(F.lit(run_id).alias("run_id"), F.lit(model_id).alias("model_id"), F.lit(rank).alias("rank"),
                           "split", "metric", "value"), f"{store}/metrics")
 
 
-def _log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int, models: list[tuple],
+def log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int | None, models: list[tuple],
              predictors: list[str], categorical: list[str]) -> None:
     models = [(model_id, rank, {k: str(v) for k, v in params.items()}) for model_id, rank, params in models]
     run = spark.createDataFrame([(run_id, kind, seed, models, predictors, categorical)], RUN_SCHEMA)
@@ -116,9 +116,9 @@ def train_boosted(rows: DataFrame, store: str, seed: int, candidates: int = BOOS
         importance_table(model, rows).write.mode("overwrite").parquet(f"{store}/importance/{model_id}")
         kept += [(model_id, rank, r["split"], r["metric"], r["value"]) for r in metrics]
         models.append((model_id, rank, params.as_dict()))
-        _log_metrics(spark.createDataFrame(metrics, "split string, metric string, value double"), store, run_id,
+        log_metrics(spark.createDataFrame(metrics, "split string, metric string, value double"), store, run_id,
                      model_id, rank)
-    _log_run(spark, store, run_id, "boosted", seed, models, numeric + categorical, categorical)
+    log_run(spark, store, run_id, "boosted", seed, models, numeric + categorical, categorical)
     return spark.createDataFrame(kept, "model_id string, rank int, split string, metric string, value double")
 
 
@@ -200,8 +200,8 @@ def fit_glm(rows: DataFrame, store: str, seed: int = 1234) -> str:
     model_id, run_id = f"glm-{seed}", uuid.uuid4().hex
     model.write().overwrite().save(f"{store}/models/{model_id}")
     coefficient_frame(model, train).write.mode("overwrite").parquet(f"{store}/coefficients/{model_id}")
-    _log_metrics(split_metrics(score(model, rows)), store, run_id, model_id)
-    _log_run(spark, store, run_id, "glm", seed, [(model_id, 1, {"regParam": 0.0, "standardization": True, "maxIter": turns})],
+    log_metrics(split_metrics(score(model, rows)), store, run_id, model_id)
+    log_run(spark, store, run_id, "glm", seed, [(model_id, 1, {"regParam": 0.0, "standardization": True, "maxIter": turns})],
              numeric + categorical, categorical)
     train.unpersist()
     return model_id
@@ -259,7 +259,7 @@ def model_metrics(spark: SparkSession, root: str, seed: int = 1234, store: str |
     model = PipelineModel.load(f"{store}/models/{model_id}")
     values = split_metrics(score(model, rows), with_n=True).collect()
     metrics = spark.createDataFrame(values, "split string, metric string, value double")
-    _log_metrics(metrics, store, run_of_model(spark, store, model_id), model_id)
+    log_metrics(metrics, store, run_of_model(spark, store, model_id), model_id)
     return metrics
 
 

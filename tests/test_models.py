@@ -131,15 +131,15 @@ def test_linear_model_beats_the_class_shares_and_its_coefficients_give_its_proba
 
 def test_a_sweep_resumes_after_a_stop_and_its_models_beat_the_class_shares(spark, matches, scratch, monkeypatch):
     monkeypatch.setattr(training, "training_rows", lambda *args, **kwargs: matches)
-    log_run = training._log_run
+    log_run = training.log_run
 
     def stop(*args):
         raise RuntimeError("stopped for the test")
 
-    monkeypatch.setattr(training, "_log_run", stop)
+    monkeypatch.setattr(training, "log_run", stop)
     with pytest.raises(RuntimeError, match="stopped for the test"):
         training.training_seed_sweep(spark, "", 1, 1, scratch)
-    monkeypatch.setattr(training, "_log_run", log_run)
+    monkeypatch.setattr(training, "log_run", log_run)
     got = training.training_seed_sweep(spark, "", 1, 1, scratch)
     found = values(got)
     assert got.count() == 6 and found == values(training.training_seed_sweep(spark, "", 1, 1, scratch))
