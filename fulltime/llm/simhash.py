@@ -158,9 +158,13 @@ def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_one_per_component(docs: DataFrame) -> DataFrame:
-    """The documents without their near-duplicates: of each component the one with the smallest
-    doc_id stays, once if its row is repeated. Rows without a doc_id all stay."""
-    found = near_duplicates(docs)
-    first = found.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return named.select(docs.columns).unionByName(docs.where(F.col("doc_id").isNull()))
+    """The documents without their near-duplicates: one row of each component stays.
+
+    It is the one with the smallest doc_id; rows without a doc_id come last. Different texts
+    under one doc_id are documents of their own, and of a repeated row one stays.
+    """
+    row = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    found = near_duplicates(docs.select(row.alias("row"), "text"), "row")
+    first = found.where(F.col("row") == F.col("component_id")).select("row").distinct()
+    whole = docs.select(F.struct("*").alias("doc"), row.alias("row"))
+    return whole.join(first, "row", "left_semi").dropDuplicates(["row"]).select("doc.*")

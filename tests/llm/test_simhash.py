@@ -69,9 +69,14 @@ def test_documents_get_the_smallest_key_of_their_component(docs, no_docs):
     assert simhash.near_duplicates(no_docs).count() == 0
 
 
-def test_one_document_of_each_component_stays(docs):
-    kept = simhash.keep_one_per_component(docs)
+def test_one_document_of_each_component_stays(spark, docs):
+    # A copy of document 3 under the doc_id of another text, and a text that only a row without a doc_id has.
+    more = spark.createDataFrame([(11, PROSE), (None, "text of a row without a key")], "doc_id long, text string")
+    every = docs.unionByName(more, allowMissingColumns=True)
+    kept = simhash.keep_one_per_component(every)
     assert kept.columns == docs.columns
     rows = kept.collect()
-    assert [r.doc_id for r in rows if r.text == PROSE and r.doc_id is not None] == [3]
-    assert sum(r.doc_id is None for r in rows) == 2
+    roots = plain_roots([simhash.simhash(r.text) for r in every.collect()])
+    assert sorted(roots[simhash.simhash(r.text)] for r in rows) == sorted(set(roots.values()))
+    assert [r.doc_id for r in rows if r.text == PROSE] == [3]
+    assert [r.text for r in rows if r.doc_id is None] == ["text of a row without a key"]
