@@ -72,14 +72,14 @@ def rows_not_in(rows: DataFrame, table: DataFrame | None) -> DataFrame:
     return rows if table is None else rows.join(table, _null_safe_match(rows, table, rows.columns), "left_anti")
 
 
-def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str]) -> None:
+def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Append the distinct rows of ``df`` that the table at ``path`` does not hold yet.
 
     An exact repeat is stored once whenever it arrives; writing the same input again adds
     nothing, which makes a retried micro-batch harmless.
     """
     existing = read_if_exists(spark, path, df.schema)
-    if existing is not None:
+    if existing is not None and partition_by:
         existing = existing.where(in_partitions_of(df, partition_by))
     new = stored(rows_not_in(df.distinct(), existing), "new-rows")
     if not new.isEmpty():
