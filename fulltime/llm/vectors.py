@@ -21,8 +21,8 @@ from fulltime.session import stored
 NEIGHBOURS = 20
 QUERY_EVERY = 20
 SEED = 7
-# Width of the error bound in standard deviations: 0.6% of errors are further off to one side.
-ERROR_WIDTH = 2.5
+# Width of the error bound in standard deviations: one error in 30,000 is further off to one side.
+ERROR_WIDTH = 4.0
 # A task compares one block of vectors with one block of queries.
 VECTORS_PER_BLOCK = 1 << 13
 QUERIES_PER_BLOCK = 1 << 12

@@ -29,6 +29,14 @@ def test_neighbours_match_a_full_comparison(spark, monkeypatch):
     assert len(got) == 500 and right >= 0.99 * 500
 
 
+def test_hardly_any_inner_product_lies_above_its_bound():
+    rng = np.random.default_rng(5)
+    table, queries = rng.standard_normal((2000, 64)), rng.standard_normal((100, 64))
+    queries /= np.linalg.norm(queries, axis=1)[:, None]
+    guesses, errors = vectors.estimates(queries, *vectors.encode(table))
+    assert (queries @ table.T > guesses + errors).mean() < 0.0005
+
+
 def test_few_or_no_vectors(spark):
     table = spark.createDataFrame([(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [1.0])], "k long, v array<float>")
     index = vectors.build_index(table, "k", "v")
