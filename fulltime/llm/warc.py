@@ -31,6 +31,8 @@ DICTIONARY_FRAME = 0x184D2A5D
 DICTIONARY_BYTES = 1 << 15
 # Records that the dictionary is built from: the first of the archive, up to so many bytes.
 SAMPLE_BYTES = 1 << 21
+# What a record gives to the sample at most, so that a few long pages do not use it up.
+RECORD_SAMPLE_BYTES = 1 << 15
 # An empty skippable frame, which every Zstandard reader passes over. It is plain ASCII, so it
 # can stand where Spark's text writer puts its line separator.
 EMPTY_FRAME = struct.pack("<II", 0x184D2A50, 0).decode("ascii")
@@ -85,10 +87,10 @@ def _archive_frames(date: str):
         sample, size = [], 0
         for record in records:
             sample.append(record)
-            size += len(record)
+            size += min(len(record), RECORD_SAMPLE_BYTES)
             if size >= SAMPLE_BYTES:
                 break
-        dictionary = build_dictionary(sample)
+        dictionary = build_dictionary([record[:RECORD_SAMPLE_BYTES] for record in sample])
         writer = zstandard.ZstdCompressor(dict_data=dictionary, write_checksum=True)
         out, size = [], 0
         if dictionary:
