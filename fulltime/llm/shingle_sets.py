@@ -40,6 +40,8 @@ LIKELY_VALUES = TREES * DEPTH * (MIN_PERCENT - 15) // 100
 # Sets of a cluster that one side of a checking task holds.
 BLOCK = 512
 COLUMNS_AT_ONCE = 1 << 12
+# Rows of the table that tells which texts a check may need; each row answers for 64 hashes.
+FILTER_ROWS = 1 << 18
 SHINGLES_AT_ONCE = 1 << 12
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
@@ -177,6 +179,15 @@ def _checked_links(table: pa.Table) -> pa.Table:
                      "b": pa.array([keys[root[i]] for i in linked], pa.binary())})
 
 
+def _possibly_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` but for most of those whose hash ``row`` is not in ``wanted``, told by a
+    table of fixed size, so that other texts are not shuffled."""
+    slot = F.pmod("row", F.lit(FILTER_ROWS)).alias("slot")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(shiftright(row, {FILTER_ROWS.bit_length()}), 64) as int))")
+    bits = wanted.groupBy(slot).agg(F.bit_or(bit).alias("bits"))
+    return texts.select("*", slot).join(F.broadcast(bits), "slot").where(F.col("bits").bitwiseAND(bit) != 0).select(*texts.columns)
+
+
 def checked_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     """Links (a, b) between sets of one cluster that share enough shingles.
 
@@ -186,7 +197,7 @@ def checked_links(clusters: DataFrame, texts: DataFrame) -> DataFrame:
     sizes = clusters.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     placed = clusters.join(sizes, "cluster").withColumn("block", F.pmod(F.xxhash64("set_key"), F.col("blocks")))
     others = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    members = placed.join(texts, "row").select("cluster", "set_key", "text", "block", others.alias("other"))
+    members = placed.join(_possibly_wanted(texts, clusters), "row").select("cluster", "set_key", "text", "block", others.alias("other"))
     pairs = members.withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     return pairs.groupBy("cluster", "low", "high").applyInArrow(_checked_links, "a binary, b binary")
 
