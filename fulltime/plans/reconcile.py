@@ -13,6 +13,8 @@ from fulltime.sources import tables
 
 MATCH_DAY = ["competition_id", "home_team", "away_team", "match_day"]
 PRICES = ["home_odds", "draw_odds", "away_odds"]
+# Share of the largest singular value below which one counts as zero.
+RANK_CUTOFF = 1e-10
 
 
 def named_quotes(spark: SparkSession, root: str) -> DataFrame:
@@ -70,14 +72,17 @@ def reconcile_scores(spark: SparkSession, root: str) -> DataFrame:
 
 def season_ratings(matches: pd.DataFrame) -> pd.DataFrame:
     """Least-squares ratings of one season: margin = home advantage + home rating - away rating.
-    Of equally good ratings the ones with the smallest squares are taken, which sum to zero."""
+    Of equally good ratings the ones with the smallest squares are taken, which sum to zero.
+
+    The equations never have full rank, so singular values that are zero but for rounding are
+    cut off."""
     teams = sorted({*matches.home_team, *matches.away_team})
     sides = np.zeros((len(matches), len(teams)))
     rows = np.arange(len(matches))
     sides[rows, [teams.index(t) for t in matches.home_team]] += 1
     sides[rows, [teams.index(t) for t in matches.away_team]] -= 1
     margin = matches.margin.to_numpy(dtype=float)
-    ratings = np.linalg.pinv(sides - sides.mean(axis=0)) @ (margin - margin.mean())
+    ratings = np.linalg.pinv(sides - sides.mean(axis=0), rcond=RANK_CUTOFF) @ (margin - margin.mean())
     return pd.DataFrame({
         "competition_id": matches.competition_id.iloc[0], "season": matches.season.iloc[0], "team": teams,
         "games": np.abs(sides).sum(axis=0).astype(int), "rating": ratings,

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 import pytest
 
@@ -70,6 +71,31 @@ def test_ratings_of_two_matches():
     assert got.games.tolist() == [2, 2]
 
 
+def test_ratings_are_the_smallest_least_squares_solution():
+    random = np.random.default_rng(5)
+    for n_teams, groups in [(16, 1), (16, 2), (7, 3), (2, 1)] * 10:
+        # Made-up seasons; teams of different groups never meet.
+        pairs = [(f"T{a:02}", f"T{b:02}") for a in range(n_teams) for b in range(n_teams) if a != b and a % groups == b % groups]
+        chosen = [pairs[i] for i in random.integers(0, len(pairs), random.integers(1, 200))]
+        season = pd.DataFrame(chosen, columns=["home_team", "away_team"]).assign(
+            competition_id=1, season=2020, margin=random.integers(-40, 41, len(chosen)).astype(float))
+        got = reconcile.season_ratings(season)
+        teams = got.team.tolist()
+        # At the least squares the errors of each team's matches sum to zero, and so do all errors; the
+        # smallest solution sums to zero within every group of teams that meet.
+        rating = dict(zip(teams, got.rating))
+        error = season.margin - got.home_advantage[0] - season.home_team.map(rating) + season.away_team.map(rating)
+        assert abs(error.sum()) < 1e-6 and got.rating.abs().max() < 1000
+        for team in teams:
+            assert abs(error[season.home_team == team].sum() - error[season.away_team == team].sum()) < 1e-6
+        group = {t: t for t in teams}
+        for _ in teams:
+            for a, b in chosen:
+                group[a] = group[b] = min(group[a], group[b])
+        sums = got.rating.groupby(got.team.map(group)).sum()
+        assert sums.abs().max() < 1e-6
+
+
 def test_a_delivery_merges_into_the_existing_table_once(spark, scratch):
     first = results.merge_results_delivery(spark, ROOT, "2020-01-01 00:00:00", scratch)
     actions = {r.action for r in first.select("action").distinct().collect()}
