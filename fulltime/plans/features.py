@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fulltime.params import RULES
-from fulltime.plans.ladder import ladder_frame, team_feature_frame
+from fulltime.functions import outcomes
+from fulltime.plans.ladder import ladder_frame, season_ends, season_rows, with_previous_match
 from fulltime.plans.matches import ingest_match_results, number_matches, regular_season
 
 TEAM_FEATURES = [
@@ -95,21 +96,31 @@ def build_match_features(spark: SparkSession, root: str) -> DataFrame:
     return match_table(ladder_frame(spark, root))
 
 
-def future_feature_table(spark: SparkSession, root: str, now: F.Column) -> DataFrame:
-    """The wide table over history before ``now`` plus coming fixtures (``is_future``), so a
-    coming match sees every earlier result. Fixture ids and match ids are separate number
-    ranges, so inside the plan fixture ids are moved above all match ids, which keeps their
-    order among fixtures that kick off together."""
-    from fulltime.plans.odds import future_and_history
-    from fulltime.sources import tables
-
-    aliases = tables.team_aliases(spark, root)
-    both = future_and_history(ingest_match_results(spark, root), tables.fixtures(spark, root),
-                              tables.odds_snapshots(spark, root), aliases, now)
-    keyed = both.withColumn("match_id", F.col("match_id") + F.when(F.col("is_future"), FIXTURE_IDS).otherwise(0))
-    keyed = keyed.withColumn("is_play_off", F.lit(False))
-    table = match_table(team_feature_frame(keyed), extra=["is_future"])
-    return table.withColumn("match_id", F.col("match_id") - F.when(F.col("is_future"), FIXTURE_IDS).otherwise(0))
+def season_ends_of(features: DataFrame) -> DataFrame:
+    """The last match of each team in each season, from a match feature table."""
+    def side(own: str, other: str) -> F.Column:
+        return F.struct(F.col(f"{own}_team").alias("team"), F.col(f"{other}_position").alias("opp_position"),
+                        F.col(f"{own}_score").alias("score"), F.col(f"{other}_score").alias("opp_score"))
+
+    rows = features.select("competition_id", "season", "match_ts", "match_id", F.inline(F.array(side("home", "away"), side("away", "home"))))
+    return season_ends(rows.withColumns({"result": outcomes.result(F.col("score"), F.col("opp_score")),
+                                         "points": outcomes.points(F.col("score"), F.col("opp_score"))}))
+
+
+def coming_features(regular: DataFrame, coming: DataFrame, ends: DataFrame, now: F.Column) -> DataFrame:
+    """The feature rows of ``coming`` matches, in the schema of the match feature table.
+
+    ``regular`` are regular-season matches, of which only those of the running season and before
+    ``now`` are read: what a coming match needs from earlier seasons is in their ``ends``.
+    Fixture ids and match ids are separate number ranges, so inside the plan fixture ids are
+    moved above all match ids, which keeps their order among fixtures that kick off together.
+    """
+    running = F.year(now)
+    past = regular.where((F.col("season") >= running) & (F.col("match_ts") < now)).withColumn("is_future", F.lit(False))
+    moved = coming.withColumn("match_id", F.col("match_id") + FIXTURE_IDS).withColumn("is_future", F.lit(True))
+    rows = season_rows(past.select(*moved.columns).unionByName(moved))
+    table = match_table(with_previous_match(rows, ends.where(F.col("season") < running)), extra=["is_future"])
+    return table.where("is_future").drop("is_future").withColumn("match_id", F.col("match_id") - FIXTURE_IDS)
 
 
 def write_match_features(features: DataFrame, path: str) -> None:

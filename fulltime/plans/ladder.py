@@ -44,16 +44,34 @@ def quantile(position: F.Column) -> F.Column:
     return F.ceil(position / F.lit(4)).cast("int")
 
 
-def with_previous_match(rows: DataFrame) -> DataFrame:
+def season_ends(rows: DataFrame) -> DataFrame:
+    """What each team's next season looks back at: ``last``, its last row of each season."""
+    row = F.struct("opp_position", "result", "points")
+    return rows.groupBy(*GROUP, "team").agg(F.max_by(row, F.struct("match_ts", "match_id")).alias("last"))
+
+
+def with_previous_match(rows: DataFrame, ends: DataFrame | None = None) -> DataFrame:
     """The team's previous row in the competition (across seasons): its opponent's position,
-    result and points, and the points weighted by the opponent's band."""
-    career = Window.partitionBy("competition_id", "team").orderBy("match_ts", "match_id")
-    return rows.select(
-        "*",
-        F.lag("opp_position").over(career).alias("previous_opp_position"),
-        F.lag("result").over(career).alias("previous_result"),
-        F.lag("points").over(career).alias("previous_points"),
-    ).withColumns({
+    result and points, and the points weighted by the opponent's band.
+
+    ``ends`` holds the :func:`season_ends` of seasons that ``rows`` lacks. The first row of a
+    season then looks back at the end of the team's season before it.
+    """
+    previous = F.struct("opp_position", "result", "points")
+    if ends is None:
+        career = Window.partitionBy("competition_id", "team").orderBy("match_ts", "match_id")
+        rows = rows.withColumn("__previous", F.lag(previous).over(career))
+    else:
+        seasons = Window.partitionBy("competition_id", "team").orderBy("season")
+        before = season_ends(rows).unionByName(ends).select(*GROUP, "team", F.lag("last").over(seasons).alias("__before"))
+        season = Window.partitionBy(*GROUP, "team").orderBy("match_ts", "match_id")
+        rows = rows.join(before, [*GROUP, "team"], "left").withColumn(
+            "__previous", F.coalesce(F.lag(previous).over(season), F.col("__before"))).drop("__before")
+    return rows.withColumns({
+        "previous_opp_position": F.col("__previous.opp_position"),
+        "previous_result": F.col("__previous.result"),
+        "previous_points": F.col("__previous.points"),
+    }).drop("__previous").withColumns({
         "previous_opp_ranking_quantile": quantile(F.col("previous_opp_position")),
         "previous_result_ranking": (F.col("previous_points") * quantile(F.col("previous_opp_position"))).cast("int"),
         "ranking_quantile": quantile(F.col("position")),
@@ -61,10 +79,9 @@ def with_previous_match(rows: DataFrame) -> DataFrame:
     })
 
 
-def team_feature_frame(regular: DataFrame) -> DataFrame:
-    """Every pre-match team feature over regular-season matches (one row per match)."""
-    rows = with_season_features(team_rows(number_matches(regular)))
-    return with_previous_match(with_opponent_position(with_position(rows)))
+def season_rows(regular: DataFrame) -> DataFrame:
+    """Every pre-match team feature that needs no other season, over regular-season matches."""
+    return with_opponent_position(with_position(with_season_features(team_rows(number_matches(regular)))))
 
 
 def ladder_frame(spark: SparkSession, root: str) -> DataFrame:

@@ -168,14 +168,25 @@ UNION_COLUMNS = ["match_id", "competition_id", "season", "match_ts", "home_team"
                  "away_odds", "home_score", "away_score", "night_game", "day_of_week", "extra_time", "is_future"]
 
 
-def future_and_history(clean: DataFrame, fixtures: DataFrame, odds: DataFrame, aliases: DataFrame,
-                       now: F.Column) -> DataFrame:
-    """History before ``now`` plus coming pairings with their latest odds, one match schema."""
-    history = regular_season(clean).where(F.col("match_ts") < now).select(
-        *[c for c in UNION_COLUMNS if c != "is_future"], F.lit(False).alias("is_future"), "match_date")
-    coming = coming_fixtures(fixtures, aliases, now)
-    latest = latest_from(recent_snapshots(odds, aliases, now, repeats=True)).select(*PAIRING, "home_odds", "away_odds")
-    future = coming.join(latest, PAIRING, "left").select(
+def newest_prices(odds: DataFrame, aliases: DataFrame, now: F.Column) -> DataFrame:
+    """Home and away odds of each pairing's latest landed snapshot in the window."""
+    return latest_from(recent_snapshots(odds, aliases, now, repeats=True)).select(
+        *PAIRING, "home_odds", "away_odds", F.col("scrape_date").alias("odds_scraped_at"))
+
+
+def loaded_prices(odds: DataFrame, now: F.Column) -> DataFrame:
+    """The same from an odds table, whichever source loaded the quote. Of quotes scraped at one
+    time the later kick-off, then the lower odds count, missing ones last."""
+    window = F.col("scrape_date").between(now - F.make_dt_interval(F.lit(ODDS_WINDOW_DAYS)), now)
+    order = [F.col("scrape_date"), F.col("game_date"), *_odds_tie_breaks(-1)[::2]]
+    columns = [*PAIRING, "scrape_date", "game_date", "home_odds", "away_odds"]
+    latest = keep_greatest(odds.where(window).select(*columns), PAIRING, order)
+    return latest.select(*PAIRING, "home_odds", "away_odds", F.col("scrape_date").alias("odds_scraped_at"))
+
+
+def coming_matches(fixtures: DataFrame, prices: DataFrame, aliases: DataFrame, now: F.Column) -> DataFrame:
+    """Coming pairings with their prices, as matches that are not played yet."""
+    return coming_fixtures(fixtures, aliases, now).join(prices, PAIRING, "left").select(
         F.col("fixture_id").alias("match_id"),
         "competition_id",
         F.year("fixture_date").cast("int").alias("season"),
@@ -185,16 +196,16 @@ def future_and_history(clean: DataFrame, fixtures: DataFrame, odds: DataFrame, a
         calendar.night_game(F.col("fixture_date")).alias("night_game"),
         calendar.day_of_week(F.col("fixture_date")).alias("day_of_week"),
         F.lit(0).alias("extra_time"),
-        F.lit(True).alias("is_future"),
         F.date_trunc("day", F.col("fixture_date")).cast("timestamp_ntz").alias("match_date"),
     )
-    return history.unionByName(future)
 
 
 def union_future_history(spark: SparkSession, root: str, as_of: datetime | str | None = None) -> DataFrame:
     """Clean regular-season history before the run time plus coming fixtures with odds."""
     now = run_time(spark, as_of)
     aliases = tables.team_aliases(spark, root)
-    both = future_and_history(ingest_match_results(spark, root), tables.fixtures(spark, root),
-                              tables.odds_snapshots(spark, root), aliases, now)
-    return both.select(*UNION_COLUMNS)
+    history = regular_season(ingest_match_results(spark, root)).where(F.col("match_ts") < now)
+    coming = coming_matches(tables.fixtures(spark, root), newest_prices(tables.odds_snapshots(spark, root), aliases, now),
+                            aliases, now)
+    return history.withColumn("is_future", F.lit(False)).select(*UNION_COLUMNS).unionByName(
+        coming.withColumn("is_future", F.lit(True)).select(*UNION_COLUMNS))

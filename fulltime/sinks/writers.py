@@ -86,30 +86,48 @@ def append_distinct_rows(spark: SparkSession, df: DataFrame, path: str, partitio
         append(new, path, partition_by)
 
 
-def write_version(df: DataFrame, path: str, partition_by: list[str], version: int) -> None:
-    """Write the partitions of ``df`` as a new version beside the old ones, which stay whole.
+def version_log(spark: SparkSession, path: str, only: Column | None = None, before: int | None = None) -> DataFrame | None:
+    """The versioned table's log: a row with partition values and version for every partition
+    that a version wrote; None if there is no table. It tells both what is current and what changed."""
+    log = read_if_exists(spark, f"{path}_versions")
+    if log is None:
+        return None
+    log = log if only is None else log.where(only)
+    return log if before is None else log.where(F.col(VERSION) < before)
 
-    Writing a version again replaces it. Old versions are left to the store's own clean-up."""
-    replace_partitions(df.withColumn(VERSION, F.lit(version).cast("long")), path, [*partition_by, VERSION])
+
+def last_version(spark: SparkSession, path: str) -> int | None:
+    """The latest version of a versioned table."""
+    log = version_log(spark, path)
+    return None if log is None else log.agg(F.max(VERSION)).first()[0]
 
 
-def table_schema(rows: StructType) -> StructType:
-    """Schema of a versioned table whose rows have the schema ``rows``."""
-    return StructType([*rows.fields, StructField(VERSION, LongType())])
+def write_version(df: DataFrame, path: str, partition_by: list[str], partitions: DataFrame, version: int) -> None:
+    """Write ``partitions`` with the rows of ``df`` as a new version beside the old ones.
+
+    Readers follow the version log, which gets the new version last and as one file, so they see
+    all of it or none. One of the ``partitions`` without rows becomes empty. Writing a version
+    again replaces it. Old versions are left to the store's own clean-up."""
+    replace_partitions(df.withColumn(VERSION, F.lit(version).cast("long")), path, [*partition_by, VERSION])
+    entries = partitions.select(*partition_by, F.lit(version).cast("long").alias(VERSION)).distinct()
+    append(entries.coalesce(1), f"{path}_versions")
 
 
-def read_current(spark: SparkSession, path: str, schema, partition_by: list[str], only: Column | None = None,
+def read_current(spark: SparkSession, path: str, schema: StructType, partition_by: list[str], only: Column | None = None,
                  before: int | None = None) -> DataFrame | None:
     """The latest version of every partition, or the latest below ``before``; None without a
-    table. ``only`` limits the partitions read."""
-    table = read_if_exists(spark, path, table_schema(schema))
-    if table is None:
+    table. ``only`` limits the partitions read.
+
+    The numbers of the versions in use go into the read as a plain filter, so files of replaced
+    versions are not scanned."""
+    log = version_log(spark, path, only, before)
+    if log is None:
         return None
-    if only is not None:
-        table = table.where(only)
-    if before is not None:
-        table = table.where(F.col(VERSION) < before)
-    latest = table.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+    latest = log.groupBy(*partition_by).agg(F.max(VERSION).alias(VERSION))
+    numbers = [r[0] for r in latest.select(VERSION).distinct().collect()]
+    table = spark.read.schema(StructType([*schema.fields, StructField(VERSION, LongType())])).parquet(path)
+    table = table.where(F.col(VERSION).isin(numbers))
+    table = table if only is None else table.where(only)
     return table.join(latest, _null_safe_match(table, latest, [*partition_by, VERSION]), "left_semi").drop(VERSION)
 
 
@@ -117,14 +135,15 @@ def upsert_latest(spark: SparkSession, batch: DataFrame, path: str, keys: list[s
                   partition_by: list[str], version: int) -> DataFrame:
     """Merge ``batch`` into the table at ``path``: per key the greatest row by ``order`` wins.
 
-    Partitions that change are written as ``version``; their values are returned. The merge
-    starts from the versions before it, so a merge that was stopped half way can simply run
-    again.
+    Partitions that change are written as ``version``; their values are returned. A batch that
+    changes nothing writes nothing. The merge starts from the versions before it, so a merge
+    that was stopped half way can simply run again.
     """
     current = read_current(spark, path, batch.schema, partition_by, in_partitions_of(batch, partition_by), version)
     merged = batch if current is None else current.unionByName(batch)
     merged = stored(keep_greatest(merged, keys, order), "merged-rows")
     changed = stored(rows_not_in(merged, current).select(*partition_by).distinct(), "changed-partitions")
-    write_version(merged.join(changed, _null_safe_match(merged, changed, partition_by), "left_semi"), path,
-                  partition_by, version)
+    if not changed.isEmpty():
+        write_version(merged.join(changed, _null_safe_match(merged, changed, partition_by), "left_semi"), path,
+                      partition_by, changed, version)
     return changed

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from fulltime.functions.names import canonicalise
 from fulltime.plans import matches, odds
-from fulltime.sinks.writers import in_partitions_of, read_if_exists
+from fulltime.sinks import writers
+from fulltime.sinks.writers import in_partitions_of, read_current, read_if_exists, version_log, write_version
 from fulltime.sources import tables
 from fulltime.streaming import odds as stream_odds
 from fulltime.streaming import results as stream_results
@@ -55,7 +56,7 @@ def test_results_upsert_any_order_with_restart(spark, scratch):
     got = stream_results.stream_results_upsert(spark, folder, work=work, max_files_per_trigger=1)
     expected = matches.ingest_match_results(spark, ROOT)
     same_rows(got, expected, matches.CLEAN_COLUMNS)
-    changed = stream_results.changed_seasons(spark, work)
+    changed = version_log(spark, os.path.join(work, "clean_matches"))
     seasons = expected.select("competition_id", "season").distinct()
     assert changed.select("competition_id", "season").distinct().exceptAll(seasons).count() == 0
     assert seasons.exceptAll(changed.select("competition_id", "season").distinct()).count() == 0
@@ -63,14 +64,12 @@ def test_results_upsert_any_order_with_restart(spark, scratch):
 
 def test_results_batch_merged_twice_changes_nothing(spark, scratch):
     path = os.path.join(scratch, "clean")
-    merge = stream_results.merge_results(tables.team_aliases(spark, ROOT), path, os.path.join(scratch, "changed"),
-                                         os.path.join(scratch, "quarantine"))
+    merge = stream_results.merge_results(tables.team_aliases(spark, ROOT), path, os.path.join(scratch, "quarantine"))
     batch = tables.match_results(spark, ROOT)
     merge(batch, 0)
     merge(batch, 0)
     merge(batch, 1)
-    changed = spark.read.parquet(os.path.join(scratch, "changed"))
-    assert changed.where("batch_id = 1").isEmpty() and not changed.where("batch_id = 0").isEmpty()
+    assert {r.table_version for r in version_log(spark, path).collect()} == {0}
     got = stream_results.read_clean_matches(spark, path)
     same_rows(got, matches.ingest_match_results(spark, ROOT), matches.CLEAN_COLUMNS)
 
@@ -161,3 +160,42 @@ def test_merges_read_only_the_partitions_of_the_batch(spark, scratch):
     assert {r.part for r in read.collect()} == {3} and len(read.inputFiles()) >= 1
     plan = read._jdf.queryExecution().executedPlan().toString()
     assert "part#" in plan.split("PartitionFilters: [")[1].split("]")[0] and "3" in plan.split("PartitionFilters: [")[1]
+
+
+def partition_filters(df) -> str:
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_a_version_is_read_from_its_log_entry_on(spark, scratch, monkeypatch):
+    path = os.path.join(scratch, "versioned")
+    rows = spark.range(40).selectExpr("id", "id % 4 AS part")
+    write_version(rows, path, ["part"], rows, 0)
+    write_version(rows.where("part < 2 and id > 10"), path, ["part"], rows.where("part < 3"), 1)
+
+    def current():
+        return read_current(spark, path, rows.schema, ["part"])
+
+    want = {r.id for r in rows.where("part = 3 or part < 2 and id > 10").collect()}
+    assert {r.id for r in current().collect()} == want
+
+    def stop(*args):
+        raise RuntimeError("stopped for the test")
+
+    monkeypatch.setattr(writers, "append", stop)
+    with pytest.raises(RuntimeError, match="stopped for the test"):
+        write_version(rows.limit(1), path, ["part"], rows, 2)
+    assert {r.id for r in current().collect()} == want
+    monkeypatch.undo()
+    write_version(rows, path, ["part"], rows, 2)
+    assert current().count() == 40 and "table_version" in partition_filters(current()) and "2" in partition_filters(current())
+    assert read_current(spark, path, rows.schema, ["part"], before=2).count() == len(want)
+
+
+def test_the_window_store_is_read_from_its_first_month_on(spark, scratch):
+    folder, work = landing(scratch), os.path.join(scratch, "work")
+    land(folder, "odds_snapshots", [0], [("scrape_date", "ascending")], pieces=1)
+    now = stream_odds.fixed_run_time(spark, SNAPSHOT_TIME)
+    stream_odds.stream_latest_odds(spark, folder, as_of="2026-05-10 00:00:00", work=work)
+    months = spark.read.parquet(f"{work}/window").where(stream_odds._months_since(now)).select("scrape_month")
+    assert {str(r[0]) for r in months.distinct().collect()} == {"2026-07-01"} and "scrape_month" in partition_filters(months)
