@@ -1,9 +1,11 @@
 """Training, evaluation, model store and scoring jobs.
 
-A model store is a folder with ``models/<model_id>`` (saved pipelines) and append-only
-parquet tables ``runs`` (one row per training run with its models, parameters and
-predictors), ``metrics`` (one row per run, model, split and metric), ``importance`` and
-``coefficients``. A run's row is written last, so a run that was stopped does not count.
+A model store is a folder with ``models/<model_id>`` (saved pipelines) and the parquet tables
+``runs`` (one row per training run with its models, parameters and predictors), ``metrics``,
+``importance``, ``coefficients`` and ``serving`` (which model scoring loads, the latest row
+counts). A run's row is written last, so a run that was stopped does not count. Metrics have one
+value per run, model, split and metric from training, and one from measuring the saved model
+later, which a repeat replaces.
 
 Training is one job and using a model another: every function that needs a model, a feature
 table or a prediction table takes a stored one, and makes its own only if none is given.
@@ -13,10 +15,13 @@ from __future__ import annotations
 
 import math
 import uuid
+from dataclasses import replace
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fulltime.ml.datasets import (
@@ -24,20 +29,27 @@ from fulltime.ml.datasets import (
     numeric_predictors, training_rows,
 )
 from fulltime.ml.models import (
-    boosted_pipeline, class_probabilities, clean_term, feature_names, glm_pipeline, predicted_winner,
+    TreeParams, boosted_pipeline, class_probabilities, clean_term, feature_names, glm_pipeline, predicted_winner,
     sample_tree_params,
 )
 from fulltime.params import run_time
-from fulltime.plans.features import future_feature_table
-from fulltime.session import run_dir
+from fulltime.plans.features import build_match_features, coming_features, season_ends_of
+from fulltime.plans.matches import clean_matches, regular_season
+from fulltime.plans.odds import PAIRING, coming_matches, newest_prices
+from fulltime.session import run_dir, stored
+from fulltime.sources import tables
 from fulltime.sinks.writers import append, read_if_exists, replace_partitions
 
-BOOSTED_CANDIDATES = 6
+# Boosted candidates are first fitted with few trees, several at once; only the best get all.
+BOOSTED_CANDIDATES = 8
+FIRST_TREES = 4
+FITS_AT_ONCE = 4
 METRICS = ["mse", "rmse", "r2"]
 # Optimiser iterations that the linear model may take; the last part of the training rows chooses.
 GLM_TURNS = [2, 3, 5, 8, 16, 32]
 RUN_SCHEMA = ("run_id string, kind string, seed int, models array<struct<model_id:string,rank:int,"
               "params:map<string,string>>>, predictors array<string>, categorical array<string>")
+METRIC_SCHEMA = ("rank int, split string, metric string, value double, run_id string, model_id string, measured boolean")
 
 
 def store_dir(spark: SparkSession, store: str | None) -> str:
@@ -72,9 +84,16 @@ def score(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return class_probabilities(model, model.transform(rows))
 
 
-def log_metrics(metrics: DataFrame, store: str, run_id: str, model_id: str, rank: int = 1) -> None:
-    append(metrics.select(F.lit(run_id).alias("run_id"), F.lit(model_id).alias("model_id"), F.lit(rank).alias("rank"),
-                          "split", "metric", "value"), f"{store}/metrics")
+def log_metrics(metrics: DataFrame, store: str, run_id: str, model_id: str, rank: int = 1, measured: bool = False) -> None:
+    """Store a model's metrics under its run: those of its training, or ``measured`` later."""
+    key = {"run_id": F.lit(run_id), "model_id": F.lit(model_id), "measured": F.lit(measured)}
+    replace_partitions(metrics.select(F.lit(rank).alias("rank"), "split", "metric", "value").withColumns(key),
+                       f"{store}/metrics", list(key))
+
+
+def training_metrics(spark: SparkSession, store: str) -> DataFrame:
+    """The metrics that training runs logged."""
+    return spark.read.schema(METRIC_SCHEMA).parquet(f"{store}/metrics").where(~F.col("measured"))
 
 
 def log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int | None, models: list[tuple],
@@ -84,33 +103,56 @@ def log_run(spark: SparkSession, store: str, run_id: str, kind: str, seed: int |
     append(run.withColumn("logged_at", F.localtimestamp()), f"{store}/runs")
 
 
-def run_of_model(spark: SparkSession, store: str, model_id: str) -> str | None:
-    """The latest run that saved the model."""
+def saved_models(spark: SparkSession, store: str) -> DataFrame:
+    """model_id, run_id, kind and rank of every saved model, from the latest run that saved it."""
     runs = read_if_exists(spark, f"{store}/runs")
     if runs is None:
-        return None
-    saved = runs.where(F.exists("models", lambda m: m["model_id"] == model_id))
-    return saved.agg(F.max_by("run_id", "logged_at")).first()[0]
+        return spark.createDataFrame([], "model_id string, run_id string, kind string, rank int")
+    saved = runs.select("run_id", "kind", "logged_at", F.inline("models"))
+    latest = saved.groupBy("model_id").agg(F.max_by(F.struct("run_id", "kind", "rank"), "logged_at").alias("_run"))
+    return latest.select("model_id", "_run.*")
+
+
+def serve_model(spark: SparkSession, store: str, model_id: str) -> None:
+    """Make ``model_id`` the model that scoring loads; nothing is written if it is already."""
+    if serving_model(spark, store) != model_id:
+        append(spark.createDataFrame([(model_id,)], "model_id string").withColumn("chosen_at", F.localtimestamp()),
+               f"{store}/serving")
+
+
+def serving_model(spark: SparkSession, store: str) -> str | None:
+    """The model chosen last, if one was."""
+    chosen = read_if_exists(spark, f"{store}/serving")
+    return None if chosen is None else chosen.agg(F.max_by("model_id", "chosen_at")).first()[0]
 
 
 def train_boosted(rows: DataFrame, store: str, seed: int, candidates: int = BOOSTED_CANDIDATES,
                   keep: int = 2) -> DataFrame:
-    """Random search over boosted-tree parameters; saves and logs the ``keep`` best by test R2
-    and returns their metrics with their rank."""
+    """Random search over boosted-tree parameters: all candidates are compared on few trees, the
+    ``keep`` best are fitted whole, saved, logged and ranked by test R2. Returns their metrics
+    with their rank."""
     spark = rows.sparkSession
     train = rows.where(F.col("split") == "train")
     categorical = categorical_predictors(seed)
     numeric = [c for c in numeric_predictors() if c not in categorical]
-    results = []
-    for i, params in enumerate(sample_tree_params(seed, candidates)):
+
+    def fitted(candidate: tuple[int, TreeParams]) -> tuple:
+        i, params = candidate
         model = boosted_pipeline(numeric, categorical, params, seed).fit(train)
         metrics = split_metrics(score(model, rows), with_logloss=False).collect()
         test_r2 = next((r["value"] for r in metrics if (r["split"], r["metric"]) == ("test", "r2")), None)
-        results.append((-math.inf if test_r2 is None else test_r2, i, params, model, metrics))
-    results.sort(key=lambda r: (-r[0], r[1]))
+        return -math.inf if test_r2 is None else test_r2, i, params, model, metrics
+
+    def best_first(tried: list[tuple[int, TreeParams]]) -> list[tuple]:
+        with ThreadPool(FITS_AT_ONCE) as pool:
+            return sorted(pool.map(inheritable_thread_target(spark)(fitted), tried), key=lambda r: (-r[0], r[1]))
+
+    every = list(enumerate(sample_tree_params(seed, candidates)))
+    first = best_first([(i, replace(p, trees=min(p.trees, FIRST_TREES))) for i, p in every])
+    results = best_first([every[i] for _, i, *_ in first[:keep]])
     run_id = uuid.uuid4().hex
     kept, models = [], []
-    for rank, (_, i, params, model, metrics) in enumerate(results[:keep], start=1):
+    for rank, (_, i, params, model, metrics) in enumerate(results, start=1):
         model_id = f"gbt-{seed}-{i}"
         model.write().overwrite().save(f"{store}/models/{model_id}")
         importance_table(model, rows).write.mode("overwrite").parquet(f"{store}/importance/{model_id}")
@@ -165,10 +207,11 @@ def training_seed_sweep(spark: SparkSession, root: str, first_seed: int = 1, las
         rows = training_rows(spark, root, features=features)
         for seed in missing:
             train_boosted(rows, store, seed)
-    best = (spark.read.parquet(f"{store}/runs").where(F.col("kind") == "boosted")
-            .where(F.col("seed").between(first_seed, last_seed)).select("run_id", "seed"))
-    metrics = spark.read.parquet(f"{store}/metrics").where(F.col("rank") == 1)
-    return metrics.join(best, "run_id").select("seed", "model_id", "split", "metric", "value")
+    # A seed trained more than once counts with its latest run.
+    runs = spark.read.parquet(f"{store}/runs").where((F.col("kind") == "boosted") & F.col("seed").between(first_seed, last_seed))
+    latest = runs.groupBy("seed").agg(F.max_by("run_id", "logged_at").alias("run_id"))
+    best = training_metrics(spark, store).where("rank = 1")
+    return best.join(latest, "run_id").select("seed", "model_id", "split", "metric", "value")
 
 
 def _fit_linear(train: DataFrame, numeric: list[str], categorical: list[str], turns: int) -> PipelineModel:
@@ -238,8 +281,8 @@ def train_multinomial_glm(spark: SparkSession, root: str, seed: int = 1234, stor
     """Train and test metrics (mse, rmse, r2, logloss) of the multinomial logistic model."""
     store = store_dir(spark, store)
     model_id = fit_glm(training_rows(spark, root, features=features), store, seed)
-    run_id = run_of_model(spark, store, model_id)
-    return spark.read.parquet(f"{store}/metrics").where(F.col("run_id") == run_id).select("split", "metric", "value")
+    run = saved_models(spark, store).where(F.col("model_id") == model_id).select("run_id")
+    return training_metrics(spark, store).join(run, "run_id").select("split", "metric", "value")
 
 
 def coefficient_table(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
@@ -249,43 +292,93 @@ def coefficient_table(spark: SparkSession, root: str, seed: int = 1234, store: s
     return spark.read.parquet(f"{store}/coefficients/{saved_or_new_glm(spark, root, store, model_id, seed)}")
 
 
+def measure(rows: DataFrame, store: str, model_id: str) -> list:
+    """Measure a saved model on each split of ``rows`` and log that under the run that saved it."""
+    spark = rows.sparkSession
+    values = split_metrics(score(PipelineModel.load(f"{store}/models/{model_id}"), rows), with_n=True).collect()
+    run = saved_models(spark, store).where(F.col("model_id") == model_id).first()
+    log_metrics(spark.createDataFrame(values, "split string, metric string, value double"), store, run["run_id"], model_id,
+                run["rank"], measured=True)
+    return values
+
+
 def model_metrics(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
                   model_id: str | None = None, features: DataFrame | None = None) -> DataFrame:
-    """n, mse, rmse, r2 and logloss of a saved model on each split, appended to the store's
-    metrics under the run that saved the model."""
+    """n, mse, rmse, r2 and logloss of a saved model on each split, logged under the run that
+    saved the model. Measuring again replaces the values."""
     store = store_dir(spark, store)
     rows = training_rows(spark, root, features=features)
-    model_id = model_id or fit_glm(rows, store, seed)
-    model = PipelineModel.load(f"{store}/models/{model_id}")
-    values = split_metrics(score(model, rows), with_n=True).collect()
-    metrics = spark.createDataFrame(values, "split string, metric string, value double")
-    log_metrics(metrics, store, run_of_model(spark, store, model_id), model_id)
-    return metrics
+    values = measure(rows, store, model_id or fit_glm(rows, store, seed))
+    return spark.createDataFrame(values, "split string, metric string, value double")
+
+
+def choose_serving_model(spark: SparkSession, root: str, seed: int = 1234, store: str | None = None,
+                         features: DataFrame | None = None) -> DataFrame:
+    """Measure every saved outcome model on the same test matches and let scoring load the best.
+
+    A store that has no boosted or no linear model yet gets one first. All models stay saved, so
+    :func:`serve_model` can restore an earlier choice.
+    """
+    store = store_dir(spark, store)
+    rows = stored(training_rows(spark, root, features=features), "training-rows")
+    kinds = {r["kind"] for r in saved_models(spark, store).select("kind").distinct().collect()}
+    if "boosted" not in kinds:
+        train_boosted(rows, store, seed)
+    if "glm" not in kinds:
+        fit_glm(rows, store, seed)
+    test, measured = rows.where("split = 'test'"), []
+    for model in saved_models(spark, store).where("kind in ('boosted', 'glm')").collect():
+        values = {r["metric"]: r["value"] for r in measure(test, store, model["model_id"])}
+        kind = "multinomial" if model["kind"] == "glm" else "boosted"
+        measured.append((model["model_id"], kind, int(values.get("n", 0)), *[values.get(m) for m in ("mse", "r2", "logloss")]))
+    measured.sort(key=lambda m: (-math.inf if m[4] is None else -m[4], m[0]))
+    serve_model(spark, store, measured[0][0])
+    return spark.createDataFrame(
+        [(*m, rank, rank == 1) for rank, m in enumerate(measured, start=1)],
+        "model_id string, kind string, n bigint, mse double, r2 double, logloss double, rank int, is_serving boolean")
 
 
 PREDICTION_COLUMNS = ["competition_id", "home_team", "away_team", "match_ts", "home_odds", "away_odds", "p_home",
                       "p_draw", "p_away", "predicted_winner", "report_date", "start_date", "prediction_date"]
 
 
-def score_coming(spark: SparkSession, root: str, model_path: str, as_of=None) -> DataFrame:
-    """Features of coming fixtures over all history before the run time, scored by a saved
-    model into class probabilities."""
-    now = run_time(spark, as_of)
-    coming = future_feature_table(spark, root, now).where(F.col("is_future"))
-    return score(PipelineModel.load(model_path), coming).select(
-        "competition_id", "home_team", "away_team", "match_ts", "home_odds", "away_odds",
+def landed_coming_features(spark: SparkSession, root: str, now: Column, features: DataFrame,
+                           prices: DataFrame | None = None) -> DataFrame:
+    """Features of the coming matches in the landed fixture list, with ``prices`` or else those of
+    landed odds. Of the landed results only the running season's are read; ``features`` tell how
+    earlier seasons ended."""
+    aliases = tables.team_aliases(spark, root)
+    running = tables.match_results(spark, root).where(F.col("match_date") >= F.trunc(F.to_date(now), "year"))
+    if prices is None:
+        prices = newest_prices(tables.odds_snapshots(spark, root), aliases, now)
+    return coming_features(regular_season(clean_matches(running, aliases)),
+                           coming_matches(tables.fixtures(spark, root), prices, aliases, now), season_ends_of(features), now)
+
+
+def write_predictions(coming: DataFrame, model_path: str, table: str, now: Column) -> None:
+    """Score the features of coming matches by a saved model into the prediction table, which is
+    partitioned by prediction date; a re-run on the same day replaces that day."""
+    scored = score(PipelineModel.load(model_path), coming).select(
+        *PAIRING, "match_ts", "home_odds", "away_odds",
         "p_home", "p_draw", "p_away", predicted_winner().alias("predicted_winner"),
         now.alias("report_date"), F.to_date("match_ts").alias("start_date"), F.to_date(now).alias("prediction_date"))
+    replace_partitions(scored, table, ["prediction_date"])
 
 
 def score_into_table(spark: SparkSession, root: str, as_of=None, store: str | None = None, model_id: str | None = None,
-                     table: str | None = None, seed: int = 1234) -> str:
-    """Score coming matches into the prediction table, partitioned by prediction date; a re-run
-    on the same day replaces that day. Returns the table's path."""
+                     table: str | None = None, seed: int = 1234, features: DataFrame | None = None) -> str:
+    """Score coming matches into the prediction table and return its path.
+
+    The model is ``model_id``, else the one chosen for serving, else one fitted now. ``features``
+    is a stored feature table; without one it is built and stored first.
+    """
     store = store_dir(spark, store)
     table = table or f"{store}/predictions"
-    model_id = saved_or_new_glm(spark, root, store, model_id, seed)
-    replace_partitions(score_coming(spark, root, f"{store}/models/{model_id}", as_of), table, ["prediction_date"])
+    if features is None:
+        features = stored(build_match_features(spark, root), "match-features")
+    model_id = model_id or serving_model(spark, store) or fit_glm(training_rows(spark, root, features=features), store, seed)
+    now = run_time(spark, as_of)
+    write_predictions(landed_coming_features(spark, root, now, features), f"{store}/models/{model_id}", table, now)
     return table
 
 
@@ -295,10 +388,10 @@ def predictions_of(spark: SparkSession, table: str, day) -> DataFrame:
 
 
 def score_coming_matches(spark: SparkSession, root: str, seed: int = 1234, as_of=None, store: str | None = None,
-                         model_id: str | None = None, table: str | None = None) -> DataFrame:
+                         model_id: str | None = None, table: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Score coming fixtures with a saved model into the prediction table; returns the rows as
     stored."""
-    table = score_into_table(spark, root, as_of, store, model_id, table, seed)
+    table = score_into_table(spark, root, as_of, store, model_id, table, seed, features)
     return predictions_of(spark, table, F.to_date(run_time(spark, as_of))).select(*PREDICTION_COLUMNS)
 
 
@@ -334,23 +427,24 @@ def prediction_partition_read(spark: SparkSession, root: str, prediction_date: s
 
 def compare_scoring_runs(spark: SparkSession, root: str, first_as_of: str = "2026-07-08 00:00:00",
                          as_of: str = "2026-07-15 00:00:00", store: str | None = None, model_id: str | None = None,
-                         table: str | None = None) -> DataFrame:
+                         table: str | None = None, features: DataFrame | None = None) -> DataFrame:
     """Score coming matches at two times with one saved model into one prediction table, and
     show how each pairing's odds and chances moved. A model is fitted beforehand only if none
     is given."""
     store = store_dir(spark, store)
-    model_id = saved_or_new_glm(spark, root, store, model_id)
-    pairing = ["competition_id", "home_team", "away_team"]
+    if features is None:
+        features = stored(build_match_features(spark, root), "match-features")
+    model_id = model_id or fit_glm(training_rows(spark, root, features=features), store)
     values = ["home_odds", "away_odds", "p_home", "p_draw", "p_away"]
     runs = {}
     for name, time in (("first", first_as_of), ("latest", as_of)):
-        path = score_into_table(spark, root, time, store, model_id, table)
+        path = score_into_table(spark, root, time, store, model_id, table, features=features)
         runs[name] = (path, F.to_date(F.lit(time)))
     first, latest = [predictions_of(spark, path, day).select(
-        *pairing, F.col("match_ts").alias(f"{name}_ts"), *[F.col(c).alias(f"{name}_{c}") for c in values])
+        *PAIRING, F.col("match_ts").alias(f"{name}_ts"), *[F.col(c).alias(f"{name}_{c}") for c in values])
         for name, (path, day) in runs.items()]
     changes = [(F.col(f"latest_p_{c}") - F.col(f"first_p_{c}")).alias(f"change_{c}") for c in ("home", "draw", "away")]
-    return first.join(latest, pairing, "full").select(
-        *pairing, F.coalesce("latest_ts", "first_ts").alias("match_ts"), "first_home_odds", "first_away_odds",
+    return first.join(latest, PAIRING, "full").select(
+        *PAIRING, F.coalesce("latest_ts", "first_ts").alias("match_ts"), "first_home_odds", "first_away_odds",
         "latest_home_odds", "latest_away_odds", *[f"first_{c}" for c in values[2:]], *[f"latest_{c}" for c in values[2:]],
         *changes)

@@ -144,10 +144,29 @@ def test_a_sweep_resumes_after_a_stop_and_its_models_beat_the_class_shares(spark
     found = values(got)
     assert got.count() == 6 and found == values(training.training_seed_sweep(spark, "", 1, 1, scratch))
     assert spark.read.parquet(f"{scratch}/runs").count() == 1
+
+    # Neither measuring its models, however often, nor training the seed again adds rows.
+    for model in training.saved_models(spark, scratch).collect() * 2:
+        training.measure(matches, scratch, model.model_id)
+    training.train_boosted(matches, scratch, 1)
+    again = training.training_seed_sweep(spark, "", 1, 1, scratch)
+    assert again.count() == 6 and found == values(again)
     bar = values(training.split_metrics(training.class_shares(matches.where("split = 'train'"), matches)))
     assert found["test", "mse"] < bar["test", "mse"]
 
 
+def test_the_best_saved_model_is_served(spark, matches, scratch):
+    features = matches.drop("split", "label")
+    first = training.choose_serving_model(spark, "", store=scratch, features=features).collect()
+    assert {r.kind for r in first} == {"boosted", "multinomial"} and len(first) == 3 and len({r.n for r in first}) == 1
+    assert [(r["rank"], r.is_serving) for r in first] == [(1, True), (2, False), (3, False)]
+    assert [r.mse for r in first] == sorted(r.mse for r in first)
+    assert training.choose_serving_model(spark, "", store=scratch, features=features).collect() == first
+    assert training.serving_model(spark, scratch) == first[0].model_id and spark.read.parquet(f"{scratch}/serving").count() == 1
+    training.serve_model(spark, scratch, first[1].model_id)
+    assert training.serving_model(spark, scratch) == first[1].model_id
+
+
 def test_a_saved_model_scores_into_one_partition_a_day(spark, matches, scratch):
     root, table = data_dir("sf0.001"), f"{scratch}/predictions"
     model_id = training.fit_glm(matches, scratch)
