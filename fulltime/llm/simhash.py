@@ -5,9 +5,11 @@ component are near-duplicates of each other. Work is done on distinct fingerprin
 copied a million times counts once.
 
 Candidates come from a pigeonhole argument: cut 64 bits into four blocks, and two linked
-fingerprints agree on at least two of them. Within such a group, tables of precomputed Hamming
-distances to reference fingerprints (pivots) discard pairs: a distance to any pivot cannot
-differ by more than the two fingerprints do. Only what the tables leave is compared bit by bit.
+fingerprints agree on at least two of them. A group that is still too large is cut again in the
+same way by the bits its members may differ in, which leaves at most 8 such bits after three
+cuts. Within a group, tables of precomputed Hamming distances to reference fingerprints (pivots)
+discard pairs: a distance to any pivot cannot differ by more than the two fingerprints do. Only
+what the tables leave is compared bit by bit.
 """
 
 from __future__ import annotations
@@ -27,10 +29,9 @@ from fulltime.session import stored
 SHINGLE_WORDS = 3
 HASH_SEED = 42
 MAX_DISTANCE = 2
-BLOCK_BITS = 16
 N_PIVOTS = 16
-# Larger candidate groups are linked through shared neighbours instead of pairwise tables.
-PAIRWISE_LIMIT = 256
+# Fingerprints that tables are compared for at once. Groups that differ in 8 bits cannot be larger.
+TABLE_SIZE = 256
 # Hashes whose bits are counted at once, which bounds the memory a very long text needs.
 HASHES_AT_ONCE = 1 << 16
 
@@ -40,9 +41,14 @@ def _signed(value: int) -> int:
 
 
 PIVOTS = [_signed(xxhash.xxh64_intdigest(b"pivot %d" % i)) for i in range(N_PIVOTS)]
-# The bits that each choice of two of the four blocks covers.
-BLOCK_MASKS = [_signed(sum(((1 << BLOCK_BITS) - 1) << (BLOCK_BITS * b) for b in pair))
-               for pair in combinations(range(64 // BLOCK_BITS), 2)]
+
+
+def finer_masks(mask: int) -> list[int]:
+    """``mask`` with each choice of two of the four blocks that the bits outside it are cut into."""
+    free = [i for i in range(64) if not mask >> i & 1]
+    quarter = len(free) // 4
+    blocks = [sum(1 << i for i in free[at:at + quarter]) for at in range(0, len(free), quarter)]
+    return [mask | a | b for a, b in combinations(blocks, 2)]
 
 
 def simhash(text: str | None) -> int:
@@ -103,31 +109,27 @@ def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) between the distinct fingerprints in column ``fp``.
 
     The links connect exactly what the links of all pairs within ``MAX_DISTANCE`` bits connect,
-    but there is at most one per fingerprint and group, never one per pair. A group too large
-    for pairwise tables links through neighbours: two fingerprints are within two bits exactly
-    when a value within one bit of both exists, and at most 65 values lie that close to it.
+    but there is at most one per fingerprint and group, never one per pair.
     """
-    fp = F.col("fp")
+    spark, fp = prints.sparkSession, F.col("fp")
     distances = F.array(*[F.bit_count(fp.bitwiseXOR(F.lit(p))).cast("smallint") for p in PIVOTS])
-    keys = F.explode(F.array(*[F.struct(F.lit(i).alias("blocks"), fp.bitwiseAND(F.lit(m)).alias("bits"))
-                               for i, m in enumerate(BLOCK_MASKS)])).alias("key")
-    keyed = prints.select(fp, keys).select("key.*", "fp")
-    sizes = keyed.groupBy("blocks", "bits").agg(F.count("*").alias("n")).where("n > 1")
-    grouped = keyed.join(sizes, ["blocks", "bits"])
-
-    small = (grouped.where(F.col("n") <= PAIRWISE_LIMIT)
-             .groupBy("blocks", "bits").agg(F.collect_list(F.struct(fp, distances.alias("pivots"))).alias("members")))
-    pairs = F.arrow_udf(_links_in_groups, "array<struct<a:bigint,b:bigint>>")(F.col("members"))
-    near = small.select(F.explode(pairs).alias("link")).select("link.*")
-
-    bits = F.array(F.lit(0), *[F.lit(_signed(1 << i)) for i in range(64)])
-    dense = grouped.where(F.col("n") > PAIRWISE_LIMIT).select("fp").distinct()
-    shared = (dense.select(fp, F.explode(bits).alias("flip"))
-              .groupBy(fp.bitwiseXOR(F.col("flip")).alias("between")).agg(F.collect_list("fp").alias("around"))
-              .where(F.size("around") > 1))
-    through = (shared.select(F.explode("around").alias("a"), F.array_min("around").alias("b"))
-               .where("a != b"))
-    return near.unionByName(through).distinct()
+    linked = F.arrow_udf(_links_in_groups, "array<struct<a:bigint,b:bigint>>")
+    # Each turn cuts by masks that contain those of the turn before: 6, then 36, then 216 steps.
+    masks, rows, links = [0], prints.select("fp", F.lit(0).cast("long").alias("mask")), None
+    while links is None or not rows.isEmpty():
+        steps = [(m, f) for m in masks for f in finer_masks(m)]
+        masks = sorted({f for _, f in steps})
+        finer = spark.createDataFrame([(_signed(m), _signed(f)) for m, f in steps], "mask long, finer long")
+        keyed = rows.join(F.broadcast(finer), "mask").select("fp", F.col("finer").alias("mask"))
+        keyed = (keyed if links is None else keyed.distinct()).withColumn("bits", fp.bitwiseAND(F.col("mask")))
+        sizes = keyed.groupBy("mask", "bits").agg(F.count("*").alias("n")).where("n > 1")
+        grouped = keyed.join(sizes, ["mask", "bits"])
+        groups = (grouped.where(F.col("n") <= TABLE_SIZE).groupBy("mask", "bits")
+                  .agg(F.collect_list(F.struct(fp, distances.alias("pivots"))).alias("members")))
+        near = groups.select(F.inline(linked("members")))
+        links = near if links is None else links.unionByName(near)
+        rows = stored(grouped.where(F.col("n") > TABLE_SIZE).select("fp", "mask"), "dense-fingerprints")
+    return links.distinct()
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
 from fulltime.llm import simhash
@@ -34,7 +35,19 @@ def test_fingerprints_match_the_definition():
         assert simhash.simhash(text) == plain_fingerprint(text)
 
 
-def test_links_connect_what_two_bits_connect_in_small_and_large_groups(spark):
+def test_cuts_keep_pairs_of_two_bits_together_and_end_at_eight_bits():
+    masks, rnd = [0], random.Random(2)
+    for free in (32, 16, 8):
+        masks = sorted({f for m in masks for f in simhash.finer_masks(m)})
+        assert {64 - m.bit_count() for m in masks} == {free}
+        for _ in range(200):
+            a, b = rnd.sample(range(64), 2)
+            assert any(not m >> a & 1 and not m >> b & 1 for m in masks)
+
+
+@pytest.mark.parametrize("table_size", [simhash.TABLE_SIZE, 1 << 6])
+def test_links_connect_what_two_bits_connect_in_small_and_large_groups(spark, monkeypatch, table_size):
+    monkeypatch.setattr(simhash, "TABLE_SIZE", table_size)
     rnd = random.Random(5)
     prints = {rnd.getrandbits(63) for _ in range(100)}
     center = rnd.getrandbits(63)
