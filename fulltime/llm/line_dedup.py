@@ -1,8 +1,8 @@
 """Removal of lines that several documents share, such as navigation and licence lines.
 
-A line's key is the line without white space at its ends, A to Z in lower case. Keys found in
-several documents go into shards, each holding a minimal perfect hash with arrays of
-fingerprints, document counts and first holders. Documents send only their lines' hashes to the
+A line's key is the line without white space at its ends, A to Z in lower case. All distinct keys
+go into shards, each holding a minimal perfect hash with arrays of fingerprints, document counts
+and first holders. Documents send only their lines' hashes to the
 shards, never a text, and get back the hashes of the lines they lose.
 
 A shard takes a bounded number of lines whatever the corpus; one that a very common line makes
@@ -92,10 +92,8 @@ def lost_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Data
     n_shards = lines.count() // LINES_PER_SHARD + 1
     lines = lines.withColumn("shard", F.pmod("hash", F.lit(n_shards)))
 
-    shared = (lines.groupBy("shard", "hash", "check")
-              .agg(F.count("*").alias("n_docs"), F.min("id").alias("first_holder"), F.max("id").alias("last_holder"))
-              .where("first_holder < last_holder").drop("last_holder"))
-    index = shared.groupBy("shard").applyInArrow(_build_shard, _INDEX_TYPE)
+    distinct = lines.groupBy("shard", "hash", "check").agg(F.count("*").alias("n_docs"), F.min("id").alias("first_holder"))
+    index = distinct.groupBy("shard").applyInArrow(_build_shard, _INDEX_TYPE)
 
     copies = stored(lines.groupBy("shard").agg(F.ceil(F.count("*") / (2 * LINES_PER_SHARD)).alias("copies")),
                     "shard-copies")
