@@ -61,3 +61,12 @@ def test_matches_are_scored_with_the_newest_loaded_price(spark, scratch):
         best = max(quotes.get(tuple(r)[:3], [(None,) * 6]), key=lambda q: q[:4])
         assert (r.odds_scraped_at, r.home_odds, r.away_odds) == (best[0], *best[4:])
         assert r.p_home + r.p_draw + r.p_away == pytest.approx(1)
+
+
+def test_season_totals_of_the_bets(spark, scratch):
+    table = stored(features.build_match_features(spark, ROOT), "features-test")
+    bets = prices.bet_backtest(spark, ROOT, scratch, table).toPandas()
+    assert len(bets) and bets.match_id.is_unique and bets.bet.notna().any() and (bets.profit.dropna() >= -1).all()
+    own = bets.groupby("season").agg(n_bets=("bet", "count"), profit=("profit", "sum"))
+    kept = spark.read.parquet(f"{scratch}/bet_seasons").toPandas().set_index("season").sort_index()
+    assert kept.n_bets.tolist() == own.n_bets.tolist() and kept.profit.tolist() == pytest.approx(own.profit.tolist())
