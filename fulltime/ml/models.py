@@ -7,11 +7,12 @@ from __future__ import annotations
 import random
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, OneVsRest
 from pyspark.ml.feature import (
-    ElementwiseProduct, Imputer, Normalizer, OneHotEncoder, QuantileDiscretizer, SQLTransformer, StringIndexer,
-    VectorAssembler,
+    PCA, ElementwiseProduct, Imputer, Normalizer, OneHotEncoder, QuantileDiscretizer, SQLTransformer, StandardScaler,
+    StringIndexer, VectorAssembler, VectorSlicer,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import Vectors
@@ -24,6 +25,8 @@ from fulltime.ml.datasets import CLASSES, STRING_COLUMNS
 MISSING = -1.0e6
 # Bins of a number that is taken as a category.
 BINS = 4
+# Share of the variance that a principal component needs to count towards the predictors' rank.
+LEAST_VARIANCE = 1e-6
 
 
 def _encoder(numeric: list[str], categorical: list[str], linear: bool) -> list:
@@ -97,19 +100,51 @@ def boosted_pipeline(numeric: list[str], categorical: list[str], p: TreeParams,
     return Pipeline(stages=_encoder(numeric, categorical, linear=False) + [ovr])
 
 
-def glm_pipeline(numeric: list[str], categorical: list[str], weights: dict[str, float], turns: int = 200) -> Pipeline:
-    """Unpenalised multinomial logistic model over rows weighted by class.
+def fit_components(train: DataFrame, numeric: list[str], categorical: list[str]) -> PipelineModel:
+    """Turns predictors into ``components``: their standardised values along the principal axes of
+    the training rows, widest first.
+
+    Season totals, rates and indicators of the same games depend on each other, so a linear model
+    over the predictors has no single best fit. Over components, which are uncorrelated, it has.
+    """
+    scaler = StandardScaler(inputCol="features", outputCol="scaled", withMean=True)
+    encoder = Pipeline(stages=[*_encoder(numeric, categorical, linear=True), scaler]).fit(train)
+    encoded = encoder.transform(train)
+    axes = PCA(k=len(feature_names(encoded)), inputCol="scaled", outputCol="components").fit(encoded)
+    return PipelineModel([*encoder.stages, axes])
+
+
+def rank_of(components: PipelineModel) -> int:
+    """Number of components that are more than rounding noise."""
+    return int((components.stages[-1].explainedVariance.toArray() > LEAST_VARIANCE).sum())
+
+
+def glm_pipeline(components: int, weights: dict[str, float], turns: int = 200) -> Pipeline:
+    """Unpenalised multinomial logistic model of the first ``components``, over rows weighted by
+    class.
 
     Weighting makes the model see rare classes more often than they are; dividing the
     probabilities by the weights undoes that, inside the saved pipeline. ``turns`` limits the
-    optimiser's iterations.
+    optimiser's iterations; it needs far fewer.
     """
-    lr = LogisticRegression(featuresCol="features", labelCol="label", weightCol="weight", family="multinomial",
-                            regParam=0.0, elasticNetParam=0.0, standardization=True, maxIter=turns, tol=1e-8)
+    first = VectorSlicer(inputCol="components", outputCol="first_components", indices=list(range(components)))
+    lr = LogisticRegression(featuresCol="first_components", labelCol="label", weightCol="weight", family="multinomial",
+                            regParam=0.0, elasticNetParam=0.0, standardization=True, maxIter=turns, tol=1e-9)
     shares = Vectors.dense([1.0 / weights.get(c, 1.0) for c in CLASSES])
     undo = ElementwiseProduct(scalingVec=shares, inputCol="probability", outputCol="unweighted")
-    return Pipeline(stages=[*_encoder(numeric, categorical, linear=True), lr, undo,
-                            Normalizer(p=1.0, inputCol="unweighted", outputCol="class_probability")])
+    return Pipeline(stages=[first, lr, undo, Normalizer(p=1.0, inputCol="unweighted", outputCol="class_probability")])
+
+
+def term_coefficients(model: PipelineModel) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """A saved linear model in terms of its predictors: coefficients (class by term) and intercepts
+    on the original scale, then both on the standardised scale."""
+    scaler, axes, _, linear, undo, _ = model.stages[-6:]
+    weights = linear.coefficientMatrix.toArray()
+    standardised = weights @ axes.pc.toArray()[:, :weights.shape[1]].T
+    centred = linear.interceptVector.toArray() + np.log(undo.getScalingVec().toArray()[:len(weights)])
+    spread = scaler.std.toArray()
+    original = np.divide(standardised, spread, out=np.zeros_like(standardised), where=spread > 0)
+    return original, centred - original @ scaler.mean.toArray(), standardised, centred
 
 
 def penalised_pipeline(numeric: list[str], penalty: float = 0.02) -> Pipeline:

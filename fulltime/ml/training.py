@@ -20,7 +20,6 @@ from multiprocessing.pool import ThreadPool
 
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,8 +28,8 @@ from fulltime.ml.datasets import (
     numeric_predictors, training_rows,
 )
 from fulltime.ml.models import (
-    TreeParams, boosted_pipeline, class_probabilities, clean_term, feature_names, glm_pipeline, predicted_winner,
-    sample_tree_params,
+    TreeParams, boosted_pipeline, class_probabilities, clean_term, feature_names, fit_components, glm_pipeline,
+    predicted_winner, rank_of, sample_tree_params, term_coefficients,
 )
 from fulltime.params import run_time
 from fulltime.plans.features import build_match_features, coming_features, season_ends_of
@@ -45,8 +44,8 @@ BOOSTED_CANDIDATES = 8
 FIRST_TREES = 4
 FITS_AT_ONCE = 4
 METRICS = ["mse", "rmse", "r2"]
-# Optimiser iterations that the linear model may take; the last part of the training rows chooses.
-GLM_TURNS = [2, 3, 5, 8, 16, 32]
+# Principal components that the linear model may use; the last part of the training rows chooses.
+GLM_COMPONENTS = [2, 4, 8, 16, 32, 64]
 RUN_SCHEMA = ("run_id string, kind string, seed int, models array<struct<model_id:string,rank:int,"
               "params:map<string,string>>>, predictors array<string>, categorical array<string>")
 METRIC_SCHEMA = ("rank int, split string, metric string, value double, run_id string, model_id string, measured boolean")
@@ -214,61 +213,60 @@ def training_seed_sweep(spark: SparkSession, root: str, first_seed: int = 1, las
     return best.join(latest, "run_id").select("seed", "model_id", "split", "metric", "value")
 
 
-def _fit_linear(train: DataFrame, numeric: list[str], categorical: list[str], turns: int) -> PipelineModel:
+def _fit_linear(train: DataFrame, components: int) -> PipelineModel:
     weights = {r["winner"]: r["weight"] for r in class_weight_table(train).collect()}
-    return glm_pipeline(numeric, categorical, weights, turns).fit(train.withColumn("weight", class_weight(weights)))
+    return glm_pipeline(components, weights).fit(train.withColumn("weight", class_weight(weights)))
 
 
 def fit_glm(rows: DataFrame, store: str, seed: int = 1234) -> str:
     """Fit the class-balanced multinomial logistic model on training rows, save and log it;
     returns its id.
 
-    Without a penalty, many predictors fit few matches of a rare class too well. The optimiser
-    therefore stops after the number of iterations that predicts the last quarter of the
-    training rows best when fitted on the earlier ones.
+    Without a penalty, many predictors fit few matches of a rare class too well. The model
+    therefore uses the number of principal components that predicts the last quarter of the
+    training rows best when fitted on the earlier ones, and is fitted until it converges.
     """
     spark = rows.sparkSession
     train = rows.where(F.col("split") == "train").cache()
     categorical = categorical_predictors(seed)
     numeric = [name for name, kept, _ in collinear_screen(train, numeric_predictors()) if kept and name not in categorical]
-    inner = chronological_split(train.drop("split"))
-    losses = {}
-    for turns in GLM_TURNS:
-        trial = _fit_linear(inner.where(F.col("split") == "train"), numeric, categorical, turns)
+    inputs = fit_components(train, numeric, categorical)
+    turned = inputs.transform(train).select("match_id", "match_ts", "winner", "label", "components").cache()
+    inner = chronological_split(turned)
+
+    def held_out_loss(components: int) -> float:
+        trial = _fit_linear(inner.where(F.col("split") == "train"), components)
         loss = split_metrics(score(trial, inner)).where("split = 'test' and metric = 'logloss'").first()
-        losses[turns] = loss["value"] if loss else 0.0
-    turns = min(losses, key=losses.get)
-    model = _fit_linear(train, numeric, categorical, turns)
+        return loss["value"] if loss else 0.0
+
+    choices = [k for k in GLM_COMPONENTS if k <= rank_of(inputs)] or [1]
+    with ThreadPool(FITS_AT_ONCE) as pool:
+        losses = pool.map(inheritable_thread_target(spark)(held_out_loss), choices)
+    components = choices[losses.index(min(losses))]
+    model = PipelineModel([*inputs.stages, *_fit_linear(turned, components).stages])
 
     model_id, run_id = f"glm-{seed}", uuid.uuid4().hex
     model.write().overwrite().save(f"{store}/models/{model_id}")
     coefficient_frame(model, train).write.mode("overwrite").parquet(f"{store}/coefficients/{model_id}")
     log_metrics(split_metrics(score(model, rows)), store, run_id, model_id)
-    log_run(spark, store, run_id, "glm", seed, [(model_id, 1, {"regParam": 0.0, "standardization": True, "maxIter": turns})],
-             numeric + categorical, categorical)
+    params = {"regParam": 0.0, "standardization": True, "components": components}
+    log_run(spark, store, run_id, "glm", seed, [(model_id, 1, params)], numeric + categorical, categorical)
+    turned.unpersist()
     train.unpersist()
     return model_id
 
 
-def coefficient_frame(model: PipelineModel, train: DataFrame) -> DataFrame:
+def coefficient_frame(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Coefficients per (class, term) on the original scale, and on the standardised scale
     (times the term's standard deviation over training rows; the intercept as if every
     term were centred). The intercepts hold the correction for the class weights, so a softmax
-    of the class sums gives the model's probabilities."""
-    scored = model.transform(train)
-    names = [clean_term(n) for n in feature_names(scored)]
-    linear, undo = model.stages[-3], model.stages[-2]
-    coef, intercepts = linear.coefficientMatrix.toArray(), linear.interceptVector.toArray()
-    values = scored.select(F.posexplode(vector_to_array("features")).alias("term", "value"))
-    stats = {r["term"]: r for r in values.groupBy("term").agg(F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd")).collect()}
-    rows = []
-    for c, name in enumerate(CLASSES[:len(coef)]):
-        rows += [(name, term, float(coef[c, j]), float(coef[c, j]) * (stats[j]["sd"] or 0.0)) for j, term in enumerate(names)]
-        intercept = float(intercepts[c]) + math.log(undo.getScalingVec()[c])
-        centred = intercept + sum(float(coef[c, j]) * stats[j]["mean"] for j in range(len(names)))
-        rows.append((name, "intercept", intercept, centred))
-    return train.sparkSession.createDataFrame(
-        rows, "class string, term string, coefficient double, standardized_coefficient double")
+    of the class sums gives the model's probabilities. ``rows`` only lend their columns."""
+    terms = [*[clean_term(n) for n in feature_names(model.transform(rows))], "intercept"]
+    original, intercepts, standardised, centred = term_coefficients(model)
+    table = [(name, term, float(raw), float(scaled)) for c, name in enumerate(CLASSES[:len(original)])
+             for term, raw, scaled in zip(terms, [*original[c], intercepts[c]], [*standardised[c], centred[c]])]
+    return rows.sparkSession.createDataFrame(
+        table, "class string, term string, coefficient double, standardized_coefficient double")
 
 
 def saved_or_new_glm(spark: SparkSession, root: str, store: str, model_id: str | None, seed: int = 1234) -> str:

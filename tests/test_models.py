@@ -5,15 +5,19 @@ the predicted winner is the most probable class."""
 from __future__ import annotations
 
 import math
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from fulltime.ml import datasets, training
 from fulltime.ml.datasets import class_weight, class_weight_table
-from fulltime.ml.models import TreeParams, boosted_pipeline, class_probabilities, glm_pipeline, predicted_winner
+from fulltime.ml.models import (
+    TreeParams, boosted_pipeline, class_probabilities, fit_components, glm_pipeline, predicted_winner, rank_of,
+)
 from fulltime.session import stored
 from tests.compare import spark_pandas
 from tests.conftest import SNAPSHOT_TIME, data_dir
@@ -51,7 +55,10 @@ def held_out_accuracy(model, rows):
 def test_multinomial_logistic_model_generalises(rows):
     train = rows.where(F.col("split") == "train")
     weights = {r.winner: r.weight for r in class_weight_table(train).collect()}
-    model = glm_pipeline(["x1", "x2"], ["day_of_week"], weights).fit(train.withColumn("weight", class_weight(weights)))
+    inputs = fit_components(train, ["x1", "x2"], ["day_of_week"])
+    turned = inputs.transform(train.withColumn("weight", class_weight(weights)))
+    assert rank_of(inputs) == 3  # two numbers and one of two weekdays
+    model = PipelineModel([*inputs.stages, *glm_pipeline(3, weights).fit(turned).stages])
     assert held_out_accuracy(model, rows) > 0.75
 
 
@@ -129,6 +136,16 @@ def test_linear_model_beats_the_class_shares_and_its_coefficients_give_its_proba
         assert [math.exp(s - max(sums)) / total for s in sums] == pytest.approx([r.p_home, r.p_away, r.p_draw], abs=1e-6)
 
 
+def test_more_iterations_change_no_coefficient_of_the_linear_model(spark, matches, scratch, monkeypatch):
+    tables = []
+    for turns in (100, 200):
+        monkeypatch.setattr(training, "glm_pipeline", partial(glm_pipeline, turns=turns))
+        model_id = training.fit_glm(matches, f"{scratch}/{turns}")
+        table = spark.read.parquet(f"{scratch}/{turns}/coefficients/{model_id}").collect()
+        tables.append({(r["class"], r.term): r.standardized_coefficient for r in table})
+    assert tables[0] == pytest.approx(tables[1], abs=1e-4)
+
+
 def test_a_sweep_resumes_after_a_stop_and_its_models_beat_the_class_shares(spark, matches, scratch, monkeypatch):
     monkeypatch.setattr(training, "training_rows", lambda *args, **kwargs: matches)
     log_run = training.log_run
