@@ -1,6 +1,6 @@
 """Token counts of whole texts, without keeping the tokens.
 
-Texts go to the tokenizer in batches of about equal size. A long text is cut where no token can
+Texts go to the tokenizer in batches of about equally many bytes. A long text is cut where no token can
 reach across, so its parts' counts add up to the count of the whole.
 """
 
@@ -22,8 +22,8 @@ from fulltime.llm.text import documents
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
-# Characters in one call of the tokenizer, and in one part of a long text.
-BATCH_CHARS = 1 << 19
+# UTF-8 bytes in one call of the tokenizer, and characters in one part of a long text.
+BATCH_BYTES = 1 << 19
 PART_CHARS = 1 << 16
 
 SPACE_MARK = "▁"
@@ -64,12 +64,13 @@ class TokenCounter:
 
         for i, text in enumerate(texts):
             for part in self.parts(text):
-                batch.append(part)
-                owners.append(i)
-                size += len(part)
-                if size >= BATCH_CHARS:
+                n_bytes = len(part.encode())
+                if batch and size + n_bytes > BATCH_BYTES:
                     flush()
                     batch, owners, size = [], [], 0
+                batch.append(part)
+                owners.append(i)
+                size += n_bytes
         flush()
         return counts
 

@@ -33,6 +33,23 @@ def test_counts_of_cut_texts_match_the_whole(monkeypatch, part_chars):
     assert got.tolist() == [len(plain.encode(t)) for t in texts]
 
 
+def test_batches_are_balanced_by_bytes(monkeypatch):
+    monkeypatch.setattr(token_counts, "BATCH_BYTES", 600)
+    counter = token_counts.TokenCounter((FOLDER / token_counts.MODEL_FILE).read_bytes())
+    model, sizes = counter.model, []
+
+    class Recorder:
+        def encode(self, batch, **options):
+            sizes.append(sum(len(t.encode()) for t in batch))
+            return model.encode(batch, **options)
+
+    counter.model = Recorder()
+    texts = ["a" * 100, "日" * 100] * 30 + ["b" * 2000]
+    got = counter.count(iter(texts), len(texts))
+    assert got.tolist() == [len(model.encode(t)) for t in texts]
+    assert sizes == [400] * 30 + [2000]
+
+
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
 def test_ids_match_the_rank_library_and_decode_to_the_text(monkeypatch, file):
     monkeypatch.setattr(byte_bpe, "PART_CHARS", 9)
