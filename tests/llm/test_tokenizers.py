@@ -47,7 +47,7 @@ def test_batches_are_balanced_by_bytes(monkeypatch):
     texts = ["a" * 100, "日" * 100] * 30 + ["b" * 2000]
     got = counter.count(iter(texts), len(texts))
     assert got.tolist() == [len(model.encode(t)) for t in texts]
-    assert sizes == [400] * 30 + [2000]
+    assert sizes == [500] + [400] * 28 + [300, 2000]  # only a text that is too long alone is over the limit
 
 
 @pytest.mark.parametrize("file", ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"])
