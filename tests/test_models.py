@@ -11,6 +11,7 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import functions as F
 
 from fulltime.ml import datasets, training
@@ -195,3 +196,18 @@ def test_a_saved_model_scores_into_one_partition_a_day(spark, matches, scratch):
     measured = training.model_metrics(spark, root, store=scratch, model_id=model_id, features=matches.drop("split", "label"))
     assert measured.count() == 10
     assert spark.read.parquet(f"{scratch}/metrics").select("run_id").distinct().count() == 1
+
+
+def test_a_search_encodes_its_predictors_once_and_saves_whole_models(spark, matches, scratch, monkeypatch):
+    encoded, fit = [], QuantileDiscretizer.fit
+
+    def counted(self, *args):
+        encoded.append(self)
+        return fit(self, *args)
+
+    monkeypatch.setattr(QuantileDiscretizer, "fit", counted)
+    logged = training.train_boosted(matches, scratch, 2, candidates=1, keep=1).collect()
+    assert len(encoded) == 1
+    model = PipelineModel.load(f"{scratch}/models/{logged[0].model_id}")
+    found = training.split_metrics(training.score(model, matches), with_logloss=False).collect()
+    assert {(r.split, r.metric): r.value for r in found} == pytest.approx({(r.split, r.metric): r.value for r in logged})
