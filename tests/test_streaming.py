@@ -152,6 +152,13 @@ def test_latest_odds_follow_a_later_run_time(spark, scratch):
         same_rows(got, latest_with_means(spark, as_of), stream_odds.LATEST_COLUMNS)
 
 
+def test_rows_appended_by_many_tasks_make_few_files(spark, scratch):
+    rows = spark.range(0, 800, 1, 8).withColumn("month", F.col("id") % 4)
+    writers.append(rows, f"{scratch}/table", ["month"])
+    stored = spark.read.parquet(f"{scratch}/table")
+    assert len(stored.inputFiles()) == 4 and stored.count() == 800
+
+
 def test_merges_read_only_the_partitions_of_the_batch(spark, scratch):
     path = os.path.join(scratch, "parts")
     spark.range(100).selectExpr("id", "id % 10 AS part").write.partitionBy("part").parquet(path)
